@@ -239,3 +239,81 @@ def revised_monthly_sales_by_shop(spark, data_dir):
             .agg(F.coalesce(F.sum("target_amount"), F.lit(0.0)).alias("y"),
                  F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(F.col("source") == "revision").alias("n_revised")))
+
+
+# --- lag forest ---------------------------------------------------------------------------
+
+def _forest_run(spark, data_dir, key):
+    from panelcast.plans import forest_forecast as ff
+    return ff.fit_models(current(spark, data_dir), key, run_dir(spark, f"forest_{key}"))
+
+
+def forest_features_by_category(spark, data_dir):
+    from panelcast.plans import forest_forecast as ff
+    return ff.forest_features(current(spark, data_dir), CATEGORY)
+
+
+def forest_features_by_shop(spark, data_dir):
+    from panelcast.plans import forest_forecast as ff
+    return ff.forest_features(current(spark, data_dir), SHOP)
+
+
+def future_month_starts(spark, data_dir):
+    """The 12 month starts each forest key forecasts, for categories and dealers."""
+    from panelcast.plans import forest_forecast as ff
+    cur = current(spark, data_dir)
+    parts = []
+    for key, kind in ((CATEGORY, "category"), (SHOP, "shop")):
+        fut = series.future_month_starts(ff.forest_features(cur, key), key)
+        parts.append(fut.select(F.lit(kind).alias("key_type"),
+                                series.key_as_text(F.col(key)).alias("key_value"), "step", "ds"))
+    return parts[0].unionByName(parts[1])
+
+
+def forest_cv_scores(spark, data_dir):
+    from panelcast.operators import forest
+    from panelcast.plans import forest_forecast as ff
+    features = ff.forest_features(current(spark, data_dir), CATEGORY)
+    return forest.cross_validate(features, [CATEGORY])
+
+
+def forest_best_params(spark, data_dir):
+    from panelcast.plans import forest_forecast as ff
+    features = ff.forest_features(current(spark, data_dir), CATEGORY)
+    return ff.tune(features, CATEGORY)[1]
+
+
+def forest_models(spark, data_dir):
+    return _forest_run(spark, data_dir, CATEGORY)[1]
+
+
+def forest_holdout_predictions(spark, data_dir):
+    from panelcast.operators import forest
+    return forest.holdout_predictions(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
+
+
+def forest_recursive_forecast(spark, data_dir):
+    from panelcast.operators import forest
+    return forest.recursive_forecast(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
+
+
+def forest_feature_importance(spark, data_dir):
+    from panelcast.operators import forest
+    return forest.feature_importance(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
+
+
+def forecast_timeline(spark, data_dir):
+    from panelcast.operators import forest
+    return forest.forecast_timeline(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
+
+
+def forest_forecast_by_category(spark, data_dir):
+    from panelcast.plans import forest_forecast as ff
+    return ff.forest_forecast(current(spark, data_dir), CATEGORY,
+                              run_dir(spark, "forest_by_category"), "rf_cat_")
+
+
+def forest_forecast_by_shop(spark, data_dir):
+    from panelcast.plans import forest_forecast as ff
+    return ff.forest_forecast(current(spark, data_dir), SHOP,
+                              run_dir(spark, "forest_by_shop"), "rf_shop_")

@@ -47,3 +47,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def task_partitions(spark: SparkSession, factor: int = 2) -> int:
     """Partition count for grouped model fits: enough tasks to keep every core busy."""
     return max(spark.sparkContext.defaultParallelism * factor, 8)
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s code inside the pickled grouped-task functions that use it.
+
+    Executors then need only PySpark, NumPy and pandas, not this package installed; the
+    kernels are small, so the cost per task is negligible.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
