@@ -317,3 +317,46 @@ def forest_forecast_by_shop(spark, data_dir):
     from panelcast.plans import forest_forecast as ff
     return ff.forest_forecast(current(spark, data_dir), SHOP,
                               run_dir(spark, "forest_by_shop"), "rf_shop_")
+
+
+# --- trend with yearly seasonality --------------------------------------------------------
+
+def decomposable_models(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    return tf.category_models(current(spark, data_dir), CATEGORY)[1]
+
+
+def decomposable_models_with_regressors(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    return tf.shop_models(current(spark, data_dir), SHOP)
+
+
+def decomposable_forecast_points(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    monthly, models = tf.category_models(current(spark, data_dir), CATEGORY)
+    models = write_and_reload(models, f"{run_dir(spark, 'trend_models')}/models")
+    return tf.category_points(monthly, models, CATEGORY)
+
+
+def decomposable_forecast_intervals(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    monthly, models = tf.category_models(current(spark, data_dir), CATEGORY)
+    models = write_and_reload(models, f"{run_dir(spark, 'trend_models')}/models")
+    return tf.category_intervals(monthly, models, CATEGORY)
+
+
+def decomposable_forecast_by_category(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    return tf.category_forecast(current(spark, data_dir), CATEGORY,
+                                run_dir(spark, "trend_by_category"))
+
+
+def decomposable_forecast_by_shop(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    return tf.shop_forecast(current(spark, data_dir), run_dir(spark, "trend_by_shop"), SHOP)
+
+
+def future_regressor_means(spark, data_dir):
+    from panelcast.plans import trend_forecast as tf
+    rows, levels, usable = tf.shop_inputs(current(spark, data_dir), SHOP)
+    return prepare.regressor_means(rows, usable, levels, SHOP)

@@ -50,11 +50,14 @@ def task_partitions(spark: SparkSession, factor: int = 2) -> int:
 
 
 def ship_with_tasks(module) -> None:
-    """Send ``module``'s code inside the pickled grouped-task functions that use it.
+    """Send this package's code inside the pickled grouped-task functions that use it.
 
-    Executors then need only PySpark, NumPy and pandas, not this package installed; the
-    kernels are small, so the cost per task is negligible.
+    ``module``'s top-level package is pickled by value, so executors need only PySpark,
+    NumPy and pandas, not this package installed; the task code is small, so the cost per
+    task is negligible.
     """
+    import sys
+
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(module)
+    cloudpickle.register_pickle_by_value(sys.modules[module.__name__.split(".")[0]])
