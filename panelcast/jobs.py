@@ -360,3 +360,71 @@ def future_regressor_means(spark, data_dir):
     from panelcast.plans import trend_forecast as tf
     rows, levels, usable = tf.shop_inputs(current(spark, data_dir), SHOP)
     return prepare.regressor_means(rows, usable, levels, SHOP)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+def _stream_feed(spark, data_dir, name):
+    from panelcast.streaming import deliveries
+    out = run_dir(spark, name)
+    for q in deliveries.run_feed_stream(spark, data_dir.rstrip("/"), out,
+                                        path_glob="restaurant_sales*.parquet"):
+        q.awaitTermination()
+    return out
+
+
+def stream_latest_deliveries(spark, data_dir):
+    """Consume the feed as a stream into the current panel table; return that table."""
+    from panelcast.streaming import deliveries
+    return deliveries.current_panel(spark, _stream_feed(spark, data_dir, "stream_panel"))
+
+
+def stream_monthly_sales_by_shop(spark, data_dir):
+    from panelcast.streaming import deliveries
+    out = _stream_feed(spark, data_dir, "stream_totals")
+    return deliveries.monthly_totals(spark, out, SHOP)
+
+
+def stream_monthly_sales_by_category(spark, data_dir):
+    from panelcast.streaming import deliveries
+    out = _stream_feed(spark, data_dir, "stream_totals")
+    return deliveries.monthly_totals(spark, out, CATEGORY)
+
+
+# --- whole runs ---------------------------------------------------------------------------
+
+def forecast_all_modes(spark, data_dir):
+    """Both model families per category and per dealer, written under one run folder."""
+    from panelcast.plans.forecast_all import forecast_all_modes as run
+    return run(spark, feed_path(data_dir), run_dir(spark, "forecast_all_modes"))
+
+
+def exploration_report(spark, data_dir):
+    from panelcast.plans.explore_report import exploration_report as run
+    return run(exploration_sample(spark, data_dir), run_dir(spark, "exploration_report"))
+
+
+def _dealer_trend_results(monthly: DataFrame) -> DataFrame:
+    """Trend-model metrics and 12 forecasts per dealer from its monthly totals."""
+    from panelcast.operators import decomposable as dm
+    from panelcast.plans import trend_forecast as tf
+    models = dm.fit_series_models(dm.series_stats(monthly, [SHOP]), [SHOP])
+    points = dm.predict(models, series.future_month_ends(monthly, SHOP), [SHOP])
+    return tf._summary(points, monthly, SHOP)
+
+
+def incremental_forecast_refresh(spark, data_dir):
+    """Forecast dealers' monthly totals from deliveries, then refresh after late revisions.
+
+    The first run is written with the series it was fitted on; after revisions only the
+    dealers whose monthly series changed are refitted, the rest are carried over.
+    """
+    from panelcast.plans.refresh import refresh
+    out = run_dir(spark, "incremental_refresh")
+    cur = current(spark, data_dir)
+    old_series = write_and_reload(series.monthly_totals(cur, SHOP), f"{out}/series_v1")
+    old_results = write_and_reload(_dealer_trend_results(old_series), f"{out}/results_v1")
+    new_series = write_and_reload(revised_monthly_sales_by_shop(spark, data_dir)
+                                  .drop("n_revised"), f"{out}/series_v2")
+    result = refresh(old_series, old_results, new_series, SHOP, _dealer_trend_results)
+    return write_and_reload(result, f"{out}/results_v2")

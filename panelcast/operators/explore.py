@@ -32,9 +32,16 @@ SCATTER_FEATURES = ("AVG_MONTHLY_POPULATION", "RATING_SCORE", "NUM_SEATS", "RATI
 
 
 def rank_by(df: DataFrame, measure: str, name_col: str, descending: bool = True,
-            partition: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank by ``measure`` (descending by default, NULL last), ties by name."""
-    m = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
+            partition: Sequence[str] = (), rank_col: str = "rank",
+            digits: int | None = None) -> DataFrame:
+    """Add a 1-based rank by ``measure`` (descending by default, NULL last), ties by name.
+
+    With ``digits``, the measure is compared rounded to that many decimals, so values equal
+    up to floating-point noise (say, two correlations of linearly related columns) count as
+    ties and are ordered by name.
+    """
+    key = F.col(measure) if digits is None else F.round(F.col(measure), digits)
+    m = key.desc_nulls_last() if descending else key.asc_nulls_last()
     w = Window.partitionBy(*partition).orderBy(m, F.col(name_col).asc())
     return df.withColumn(rank_col, F.row_number().over(w))
 
@@ -201,7 +208,7 @@ def target_correlations(df: DataFrame, features: Sequence[str] = CORRELATION_COL
                    for i, f in enumerate(features)])
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_r{i}").alias("r"))
                       for i, f in enumerate(features)])
-    return rank_by(row.select(F.inline(cells)), "r", "feature")
+    return rank_by(row.select(F.inline(cells)), "r", "feature", digits=12)
 
 
 def trend_points(df: DataFrame, category: str = "CATEGORY", date: str = "DATE",

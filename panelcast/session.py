@@ -27,12 +27,14 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``);
-    jobs never fall back to a machine-local folder.
+    Read from the session: ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
+    else the SQL warehouse folder, which a cluster also keeps on shared storage.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -60,4 +62,5 @@ def ship_with_tasks(module) -> None:
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[module.__name__.split(".")[0]])
+    name = getattr(module, "__module__", None) or module.__name__
+    cloudpickle.register_pickle_by_value(sys.modules[name.split(".")[0]])

@@ -36,8 +36,11 @@ PANEL_KEY = ("RN", "YEAR", "MONTH")
 
 PANEL_COLUMNS = tuple(name for name, _ in REQUIRED_COLUMNS) + (DELIVERY_TIME[0],)
 
-PANEL_SCHEMA = T.StructType.fromDDL(
-    ", ".join(f"{n} {t}" for n, t in REQUIRED_COLUMNS + (DELIVERY_TIME,)))
+_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+          "string": T.StringType(), "timestamp_ntz": T.TimestampNTZType()}
+
+PANEL_SCHEMA = T.StructType([T.StructField(n, _TYPES[t])
+                             for n, t in REQUIRED_COLUMNS + (DELIVERY_TIME,)])
 
 
 class MissingColumnsError(ValueError):
@@ -75,8 +78,9 @@ def read_sales_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     return bind_by_name(spark.read.format(fmt).load(path))
 
 
-def valid_month(month: Column = F.col("MONTH")) -> Column:
+def valid_month(month: Column | None = None) -> Column:
     """True for months 1 to 12 (NULL counts as invalid)."""
+    month = F.col("MONTH") if month is None else month
     return F.coalesce(month.between(1, 12), F.lit(False))
 
 
