@@ -62,8 +62,9 @@ def safe_corr(a: Column, b: Column) -> Column:
     sxx = F.regr_sxx(a, b)
     syy = F.regr_syy(a, b)
     r = F.try_divide(F.regr_sxy(a, b), F.sqrt(sxx * syy))
-    # Clip tiny overshoots of |r| > 1 from rounding.
-    return F.when(F.regr_count(a, b) >= 2, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    # Clip tiny overshoots of |r| > 1 from rounding (greatest/least would turn NULL into ±1).
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    return F.when((F.regr_count(a, b) >= 2) & r.isNotNull(), clipped)
 
 
 def round_half_even(c: Column) -> Column:
