@@ -1,7 +1,7 @@
 """Keep the current panel and monthly totals current from the sales feed read as a stream.
 
-One stateful operator keyed by (RN, YEAR, MONTH) remembers the latest delivery of every
-restaurant-month. It emits a change only when a strictly later delivery arrives, together
+One stateful operator keyed by restaurant remembers the latest delivery of each of its
+months. It emits a change only when a strictly later delivery arrives, together
 with the values it replaces, so:
 
 * the panel sink appends the new current rows (a late or repeated row changes nothing);
@@ -39,37 +39,72 @@ _PREVIOUS = T.StructType([
 
 CHANGE_SCHEMA = T.StructType(list(PANEL_SCHEMA.fields) + list(_PREVIOUS.fields))
 
+# State per restaurant: for every month it has delivered, the current delivery's time,
+# amount, dealer and category (parallel arrays; month as YEAR * 12 + MONTH - 1).
 _STATE = T.StructType([
-    T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("dealer", T.LongType()),
-    T.StructField("category", T.StringType()),
+    T.StructField("month", T.ArrayType(T.IntegerType())),
+    T.StructField("loaded_at", T.ArrayType(T.TimestampNTZType())),
+    T.StructField("amount", T.ArrayType(T.DoubleType())),
+    T.StructField("dealer", T.ArrayType(T.LongType())),
+    T.StructField("category", T.ArrayType(T.StringType())),
 ])
 
 
 def _latest_change(key, batches: Iterator[pd.DataFrame], state: GroupState
                    ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("loaded_at", kind="stable").iloc[-1]
+    """One restaurant's deliveries of a batch against its state: emit strictly newer rows."""
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    rows = rows.reset_index(drop=True)
+    month = (rows["YEAR"].astype("int64") * 12 + rows["MONTH"].astype("int64") - 1)
+    rows["_m"] = month
+    latest = rows.loc[rows.groupby("_m")["loaded_at"].idxmax()]
+    known = {}
     if state.exists:
-        seen_at, amount, dealer, category = state.get
-        if pd.Timestamp(seen_at) >= pd.Timestamp(newest["loaded_at"]):
-            return
-        prev = (True, amount, dealer, category)
-    else:
-        prev = (False, None, None, None)
-    state.update((newest["loaded_at"], newest["target_amount"], newest["sakaya_dealer_cd"],
-                  newest["CUISINE_CAT_1"]))
-    out = {c: [newest[c]] for c in PANEL_COLUMNS}
-    for field, value in zip(_PREVIOUS.fieldNames(), prev):
-        out[field] = [value]
-    yield pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in out.items()})
+        m, ts, amount, dealer, category = state.get
+        known = {int(k): (t, a, d, c) for k, t, a, d, c in zip(m, ts, amount, dealer, category)}
+    changed = []
+    prev = []
+    for i, (mm, at) in enumerate(zip(latest["_m"].tolist(), latest["loaded_at"].tolist())):
+        old = known.get(mm)
+        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(at):
+            continue
+        changed.append(i)
+        prev.append((True,) + tuple(old[1:]) if old is not None else (False, None, None, None))
+        r = latest.iloc[i]
+        known[mm] = (at, r["target_amount"], r["sakaya_dealer_cd"], r["CUISINE_CAT_1"])
+    if not changed:
+        return
+    months = sorted(known)
+    state.update(([int(k) for k in months], [known[k][0] for k in months],
+                  [_none(known[k][1]) for k in months], [_none(known[k][2]) for k in months],
+                  [_none(known[k][3]) for k in months]))
+    out = latest.iloc[changed].drop(columns="_m").reset_index(drop=True)
+    for j, field in enumerate(_PREVIOUS.fieldNames()):
+        out[field] = pd.Series([_none(p[j]) for p in prev], dtype=object)
+    yield out
+
+
+def _none(v):
+    """pandas missing values as None (for state and Arrow)."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
-    """Streaming changes of the current panel: a row per strictly newer delivery."""
+    """Streaming changes of the current panel: a row per strictly newer delivery.
+
+    State is keyed by restaurant, so one Python call handles all months a restaurant
+    delivers in a micro-batch; a restaurant's state is at most one entry per month.
+    """
     valid = clean_values(stream.filter(valid_month())).select(*PANEL_COLUMNS)
-    return valid.groupBy(*PANEL_KEY).applyInPandasWithState(
+    return valid.groupBy("RN").applyInPandasWithState(
         _latest_change, CHANGE_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
