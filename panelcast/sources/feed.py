@@ -79,9 +79,12 @@ def read_sales_feed(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def valid_month(month: Column | None = None) -> Column:
-    """True for months 1 to 12 (NULL counts as invalid)."""
+    """True for months 1 to 12; a NULL month is invalid (the negation is true for it).
+
+    Written as plain comparisons so the Parquet scan receives them as pushed filters.
+    """
     month = F.col("MONTH") if month is None else month
-    return F.coalesce(month.between(1, 12), F.lit(False))
+    return month.isNotNull() & (month >= 1) & (month <= 12)
 
 
 QUARANTINE_REASONS = ("bad_month", "no_dealer", "no_category")
