@@ -58,10 +58,21 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, min_samples_leaf: in
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n, p = X.shape
-    boot = bootstrap_indices(n, n_trees, seed).ravel()
+    # Each tree's bootstrap as distinct rows with their draw counts as weights: copies of a
+    # row always fall on the same side of a split, so this equals growing on the copies.
+    draws = bootstrap_indices(n, n_trees, seed)
+    counts = np.zeros((n_trees, n), dtype=np.int64)
+    np.add.at(counts, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1)
+    tree_of, boot = np.nonzero(counts)
+    wt = counts[tree_of, boot].astype(np.float64)
     xs = X[boot]
     ys = y[boot]
-    node_of = np.repeat(np.arange(n_trees), n)
+    node_of = tree_of.copy()
+    # Dense rank of every value per feature; splits only need the order of values.
+    ranks = np.empty((n, p), dtype=np.int64)
+    for f in range(p):
+        ranks[:, f] = np.unique(X[:, f], return_inverse=True)[1]
+    ranks = ranks[boot]
     depth_limit = np.inf if max_depth is None else max_depth
     min_split = max(min_samples_split, 2 * min_samples_leaf)
 
@@ -77,7 +88,7 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, min_samples_leaf: in
     count_parts = []
     n_nodes = n_trees
 
-    active = np.arange(n * n_trees)        # bootstrap rows still in splittable nodes
+    active = np.arange(len(boot))          # bootstrap rows still in splittable nodes
     level_nodes = np.arange(n_trees)        # nodes created at this level
     level_depth = 0
     while len(level_nodes):
@@ -85,15 +96,16 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, min_samples_leaf: in
         # Compact ids of this level's nodes (every active row sits in one of them).
         comp = np.searchsorted(level_nodes, a_nodes)
         k = len(level_nodes)
-        cnt = np.bincount(comp, minlength=k).astype(np.float64)
+        w = wt[active]
+        cnt = np.bincount(comp, weights=w, minlength=k)
         ref = np.zeros(k)
         first = np.full(k, len(active))
         np.minimum.at(first, comp, np.arange(len(active)))
         has = first < len(active)
         ref[has] = ys[active[first[has]]]
         dev = ys[active] - ref[comp]
-        sdev = np.bincount(comp, weights=dev, minlength=k)
-        ssq = np.bincount(comp, weights=dev * dev, minlength=k)
+        sdev = np.bincount(comp, weights=w * dev, minlength=k)
+        ssq = np.bincount(comp, weights=w * dev * dev, minlength=k)
         safe = np.maximum(cnt, 1)
         value_parts.append(ref + sdev / safe)
         count_parts.append(cnt)
@@ -103,50 +115,57 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, min_samples_leaf: in
         best_gain = np.full(k, -np.inf)
         best_f = np.full(k, -1)
         best_thr = np.full(k, np.nan)
+        cand = np.flatnonzero(splittable)
         rows = active[splittable[comp]]
         if len(rows):
-            rc = np.searchsorted(level_nodes, node_of[rows])
-            tot_cnt = cnt[rc]
-            yr = ys[rows]
-            tot_sum = np.bincount(rc, weights=yr, minlength=k)
-            for f in range(p):
-                xf = xs[rows, f]
-                order = np.lexsort((xf, rc))
-                c_s = rc[order]
-                x_s = xf[order]
-                y_s = yr[order]
-                csum = np.cumsum(y_s)
-                starts = np.searchsorted(c_s, np.arange(k))
-                base = np.where(starts > 0, csum[np.maximum(starts - 1, 0)], 0.0)
-                pos = np.arange(len(order)) - starts[c_s]
-                lc = pos + 1.0
-                ls = csum - base[c_s]
-                rcnt = tot_cnt[order] - lc
-                rs = tot_sum[c_s] - ls
-                nxt_same = np.zeros(len(order), dtype=bool)
-                nxt_same[:-1] = (c_s[1:] == c_s[:-1]) & (x_s[1:] > x_s[:-1])
-                ok = nxt_same & (lc >= min_samples_leaf) & (rcnt >= min_samples_leaf)
-                if not ok.any():
-                    continue
-                idx = np.flatnonzero(ok)
-                gain = ls[idx] ** 2 / lc[idx] + rs[idx] ** 2 / rcnt[idx]
-                node_c = c_s[idx]
-                g_best = np.full(k, -np.inf)
-                np.maximum.at(g_best, node_c, gain)
-                is_best = gain == g_best[node_c]
-                # First (lowest threshold) best position per node.
-                cand_nodes, first_pos = np.unique(node_c[is_best], return_index=True)
-                chosen = idx[is_best][first_pos]
-                better = g_best[cand_nodes] > best_gain[cand_nodes]
-                upd = cand_nodes[better]
-                ch = chosen[better]
-                best_gain[upd] = g_best[upd]
-                best_f[upd] = f
-                lo = x_s[ch]
-                hi = x_s[ch + 1]
+            # Compact ids over splittable nodes only, so every node segment is non-empty.
+            remap = np.full(k, -1)
+            remap[cand] = np.arange(len(cand))
+            rc = remap[comp[splittable[comp]]]
+            kc = len(cand)
+            tot_cnt = cnt[cand]
+            wr = wt[rows]
+            yr = ys[rows] * wr
+            tot_sum = np.bincount(rc, weights=yr, minlength=kc)
+            # Sort every feature column at once by (node, value rank); stable, so ties in a
+            # value keep bootstrap order, exactly as a per-feature lexsort would.
+            key = rc[:, None] * (n + 1) + ranks[rows]
+            order = np.argsort(key, axis=0, kind="stable")
+            c_s = rc[order]
+            r_s = np.take_along_axis(ranks[rows], order, axis=0)
+            csum = np.cumsum(yr[order], axis=0)
+            wsum = np.cumsum(wr[order], axis=0)
+            starts = np.searchsorted(c_s[:, 0], np.arange(kc))
+            prev = np.maximum(starts - 1, 0)
+            base = np.where((starts > 0)[:, None], csum[prev], 0.0)
+            wbase = np.where((starts > 0)[:, None], wsum[prev], 0.0)
+            R = len(rows)
+            cols = np.arange(p)
+            lc = wsum - wbase[c_s, cols]
+            ls = csum - base[c_s, cols]
+            rcnt = tot_cnt[c_s] - lc
+            rs = tot_sum[c_s] - ls
+            ok = np.zeros((R, p), dtype=bool)
+            ok[:-1] = (c_s[1:] == c_s[:-1]) & (r_s[1:] > r_s[:-1])
+            ok &= (lc >= min_samples_leaf) & (rcnt >= min_samples_leaf)
+            if ok.any():
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = np.where(ok, ls * ls / lc + rs * rs / rcnt, -np.inf)
+                g_node = np.maximum.reduceat(gain, starts, axis=0)      # (kc, p)
+                f_node = np.argmax(g_node, axis=1)                      # lowest feature wins ties
+                g_top = g_node[np.arange(kc), f_node]
+                has = np.isfinite(g_top)
+                hit = (gain == g_top[c_s]) & (np.arange(p)[None, :] == f_node[c_s]) & has[c_s]
+                hr, hf = np.nonzero(hit)
+                nodes, first = np.unique(c_s[hr, hf], return_index=True)
+                r0, f0 = hr[first], hf[first]
+                lo = xs[rows[order[r0, f0]], f0]
+                hi = xs[rows[order[r0 + 1, f0]], f0]
                 thr = (lo + hi) / 2.0
                 thr = np.where(thr >= hi, lo, thr)
-                best_thr[upd] = thr
+                best_gain[cand[nodes]] = g_top[nodes]
+                best_f[cand[nodes]] = f0
+                best_thr[cand[nodes]] = thr
         split = best_f >= 0
         split_nodes = level_nodes[split]
         n_split = len(split_nodes)
