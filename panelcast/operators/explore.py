@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import nan_to_null, safe_corr
 from panelcast.operators.levels import distinct_levels
+from panelcast.operators.quantiles import exact_quantiles
 
 TARGET = "target_amount"
 
@@ -74,7 +75,8 @@ def describe_columns(sample: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMN
     """count, mean, sample std, min, interpolated quartiles and max of each column.
 
     Dates count as days since 1970-01-01 and get no deviation. Quartiles interpolate
-    at position (count − 1) × p, so 1, 2, 3, 10 give 1.75, 2.5 and 4.75.
+    at position (count − 1) × p, so 1, 2, 3, 10 give 1.75, 2.5 and 4.75; they come from a
+    distributed sort, so a column is never held whole by one task.
     """
     def value_of(c):
         if c in date_columns:
@@ -82,11 +84,13 @@ def describe_columns(sample: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMN
         return nan_to_null(F.col(c).cast("double"))
 
     long = long_values(sample, [], columns, "column_name", "value", value_of)
-    q = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
-    stats = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("_std"), F.min("value").alias("min"), q.alias("_q"),
+        F.stddev_samp("value").alias("_std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
+    quart = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    stats = moments.join(quart.select("column_name", F.col("q").alias("_q")), "column_name",
+                         "left")
     is_date = F.col("column_name").isin(list(date_columns)) if date_columns else F.lit(False)
     return stats.select(
         "column_name", "count", "mean",
@@ -154,17 +158,16 @@ def box_stats(df: DataFrame, group: str = "CATEGORY", features: Sequence[str] =
     """Tukey box statistics per group and feature.
 
     Quartiles interpolate; whiskers are the furthest values within 1.5 IQR of the box (never
-    inside it); values beyond them are outliers. Quartiles come from one aggregate; the
+    inside it); values beyond them are outliers. Quartiles come from a distributed sort
+    (:func:`exact_quantiles`), so no group is ever held whole by one task; the
     whiskers and outlier counts need a second pass, which joins the per-group quartiles (one
     row per group and feature) back to the values.
     """
     long = (long_values(df.filter(F.col(group).isNotNull()), [group], features)
             .filter(F.col("value").isNotNull()))
-    quart = (long.groupBy(group, "feature")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
-             .select(group, "feature", "n", F.col("_q")[0].alias("q1"),
-                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+    quart = (exact_quantiles(long, [group, "feature"], "value", [0.25, 0.5, 0.75])
+             .select(group, "feature", "n", F.col("q")[0].alias("q1"),
+                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr

@@ -38,3 +38,13 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a checkpoint in the session's checkpoint
+    folder, or else a table written under the shared folder."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from panelcast.session import run_dir
+    return write_and_reload(df, f"{run_dir(spark, name)}/data")

@@ -223,3 +223,20 @@ def test_quarantine_reasons(spark):
     ).withColumn("loaded_at", F.lit(dt.datetime(2023, 3, 1)).cast("timestamp_ntz"))
     got = sorted((r.RN, r.reason) for r in feed.quarantine_rows(raw).collect())
     assert got == [(1, "bad_month"), (1, "no_dealer"), (2, "no_category"), (2, "no_dealer")]
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import numpy as np
+
+    from panelcast.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(0)
+    # One group holds most rows; others are tiny (one and two values) or have ties.
+    rows = [("hot" if i % 4 else f"g{i % 5}", float(np.round(rng.normal() * 10, 1)))
+            for i in range(4000)] + [("one", 5.0), ("two", 1.0), ("two", 4.0), ("nil", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, list(r.q)) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    assert "nil" not in got
+    for g in {r[0] for r in rows if r[1] is not None}:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g][0] == len(vals)
+        assert np.allclose(got[g][1], np.quantile(vals, [0.25, 0.5, 0.75]), rtol=1e-12)
