@@ -103,7 +103,7 @@ def mean_sales_by_year(spark, data_dir):
 
 def mean_sales_by_station(spark, data_dir):
     return explore.mean_by(exploration_sample(spark, data_dir), "NEAREST_STATION_INFO",
-                           ranked=True)
+                           ranked=True, many_values=True)
 
 
 def month_category_pivot(spark, data_dir):
@@ -428,3 +428,34 @@ def incremental_forecast_refresh(spark, data_dir):
                                   .drop("n_revised"), f"{out}/series_v2")
     result = refresh(old_series, old_results, new_series, SHOP, _dealer_trend_results)
     return write_and_reload(result, f"{out}/results_v2")
+
+
+# --- per-dealer companions of the category jobs --------------------------------------------
+
+def forest_holdout_predictions_by_shop(spark, data_dir):
+    """Per dealer, one-step forest predictions beside the actuals (training and held out)."""
+    from panelcast.operators import forest
+    return forest.holdout_predictions(_forest_run(spark, data_dir, SHOP)[1], [SHOP])
+
+
+def forest_recursive_forecast_by_shop(spark, data_dir):
+    """Per dealer, the forest's 12 recursive monthly forecasts."""
+    from panelcast.operators import forest
+    return forest.recursive_forecast(_forest_run(spark, data_dir, SHOP)[1], [SHOP])
+
+
+def forest_feature_importance_by_shop(spark, data_dir):
+    """Per dealer, the tuned forest's impurity importance of each lag and covariate."""
+    from panelcast.operators import forest
+    return forest.feature_importance(_forest_run(spark, data_dir, SHOP)[1], [SHOP])
+
+
+def exact_quartiles_by_category(spark, data_dir):
+    """Exact interpolated quartiles per category and feature over the whole feed."""
+    from panelcast.operators.explore import long_values
+    from panelcast.operators.quantiles import exact_quantiles
+    cur = current(spark, data_dir).filter(F.col(CATEGORY).isNotNull())
+    long = long_values(cur, [CATEGORY], prepare.QUARTILE_FEATURES)
+    q = exact_quantiles(long, [CATEGORY, "feature"], "value", [0.25, 0.5, 0.75])
+    return q.select(CATEGORY, "feature", "n", F.col("q")[0].alias("q1"),
+                    F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import nan_to_null, safe_corr
 from panelcast.operators.levels import distinct_levels
-from panelcast.operators.quantiles import exact_quantiles
+from panelcast.operators.quantiles import exact_quantiles, global_rank
 
 TARGET = "target_amount"
 
@@ -37,6 +37,9 @@ def rank_by(df: DataFrame, measure: str, name_col: str, descending: bool = True,
             digits: int | None = None) -> DataFrame:
     """Add a 1-based rank by ``measure`` (descending by default, NULL last), ties by name.
 
+    For a bounded set of names (categories, features) or per ``partition``; rankings over
+    values that grow with the data use :func:`global_rank` instead.
+
     With ``digits``, the measure is compared rounded to that many decimals, so values equal
     up to floating-point noise (say, two correlations of linearly related columns) count as
     ties and are ordered by name.
@@ -106,12 +109,22 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return rank_by(counts, "n_rows", column)
 
 
-def mean_by(df: DataFrame, dimension: str, target: str = TARGET, ranked: bool = False
-            ) -> DataFrame:
-    """Mean of the non-NULL targets per non-NULL ``dimension`` value (NULL if none)."""
+def mean_by(df: DataFrame, dimension: str, target: str = TARGET, ranked: bool = False,
+            many_values: bool = False) -> DataFrame:
+    """Mean of the non-NULL targets per non-NULL ``dimension`` value (NULL if none).
+
+    ``ranked`` adds the rank by mean (highest first, ties by value); with ``many_values``
+    (a dimension that grows with the data, such as stations) the rank comes from a
+    distributed sort instead of a single-task window.
+    """
     means = (df.filter(F.col(dimension).isNotNull()).groupBy(dimension)
              .agg(F.avg(nan_to_null(F.col(target))).alias("mean_sales")))
-    return rank_by(means, "mean_sales", dimension) if ranked else means
+    if not ranked:
+        return means
+    if many_values:
+        return global_rank(means, [F.col("mean_sales").desc_nulls_last(),
+                                   F.col(dimension).asc()])
+    return rank_by(means, "mean_sales", dimension)
 
 
 def month_category_pivot(df: DataFrame, month: str = "MONTH", category: str = "CATEGORY",

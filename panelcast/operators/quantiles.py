@@ -61,3 +61,27 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
         v_hi = F.element_at("_at", hi)
         qs.append(v_lo + (v_hi - v_lo) * (h - lo))
     return picked.select(*groups, "n", F.array(*qs).alias("q"))
+
+
+def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataFrame:
+    """Add a 1-based rank over the whole table by ``order`` without a single-task window.
+
+    The rows are range-partitioned and sorted by ``order`` (which should break all ties),
+    materialised once, and ranked as partition offset plus position in the partition.
+    """
+    n_parts = task_partitions(df.sparkSession)
+    cols = df.columns
+    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+               .withColumn("_id", F.monotonically_increasing_id()))
+    ordered = materialize(ordered, "global_rank").select(
+        *cols, F.shiftright("_id", _LOCAL_BITS).alias("_pid"),
+        F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_loc"))
+    # One row per partition: a window over it is tiny.
+    pieces = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"),
+                                         F.min("_loc").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    return (ordered.join(F.broadcast(pieces), "_pid")
+            .withColumn(rank_col, (F.col("_off") + F.col("_loc") - F.col("_first") + 1)
+                        .cast("int"))
+            .select(*cols, rank_col))

@@ -16,7 +16,8 @@ def sections(sample: DataFrame) -> dict[str, DataFrame]:
         "mean_sales_by_category": explore.mean_by(sample, "CATEGORY", ranked=True),
         "mean_sales_by_calendar_month": explore.mean_by(sample, "MONTH"),
         "mean_sales_by_year": explore.mean_by(sample, "YEAR"),
-        "mean_sales_by_station": explore.mean_by(sample, "NEAREST_STATION_INFO", ranked=True),
+        "mean_sales_by_station": explore.mean_by(sample, "NEAREST_STATION_INFO", ranked=True,
+                                                 many_values=True),
         "month_category_pivot": explore.month_category_pivot(sample),
         "seasonal_strength_by_category": explore.seasonal_strength(sample),
         "box_stats_by_category": explore.box_stats(sample),

@@ -240,3 +240,13 @@ def test_exact_quantiles_match_brute_force(spark):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         assert got[g][0] == len(vals)
         assert np.allclose(got[g][1], np.quantile(vals, [0.25, 0.5, 0.75]), rtol=1e-12)
+
+
+def test_global_rank_matches_window_rank(spark):
+    from panelcast.operators.quantiles import global_rank
+    rows = [(f"s{i:03d}", None if i % 17 == 0 else float(i % 23)) for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, m double")
+    got = {r.name: r["rank"] for r in global_rank(
+        df, [F.col("m").desc_nulls_last(), F.col("name").asc()]).collect()}
+    expect = {r.name: r["rank"] for r in explore.rank_by(df, "m", "name").collect()}
+    assert got == expect and sorted(got.values()) == list(range(1, 301))
