@@ -408,7 +408,10 @@ def _dealer_trend_results(monthly: DataFrame) -> DataFrame:
     """Trend-model metrics and 12 forecasts per dealer from its monthly totals."""
     from panelcast.operators import decomposable as dm
     from panelcast.plans import trend_forecast as tf
-    models = dm.fit_series_models(dm.series_stats(monthly, [SHOP]), [SHOP])
+    from panelcast.sources.sinks import materialize
+    # Scoring and forecasting both read the models: fit them once.
+    models = materialize(dm.fit_series_models(dm.series_stats(monthly, [SHOP]), [SHOP]),
+                         "dealer_trend_models")
     points = dm.predict(models, series.future_month_ends(monthly, SHOP), [SHOP])
     return tf._summary(points, monthly, SHOP)
 

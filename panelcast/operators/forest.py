@@ -101,6 +101,13 @@ def cross_validate(features: DataFrame, keys: Sequence[str], grid: dict = PARAM_
         T.StructField("mse", T.DoubleType())])
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return score_one(pdf)
+        except (ValueError, ArithmeticError, IndexError):
+            # The key's candidates then lack this fold and are not chosen (see best_params).
+            return pd.DataFrame(columns=schema.fieldNames())
+
+    def score_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds", kind="stable")
         fold = int(pdf["cv_fold"].iloc[0])
         leaf = int(pdf["cv_leaf"].iloc[0])
@@ -133,10 +140,16 @@ def cross_validate(features: DataFrame, keys: Sequence[str], grid: dict = PARAM_
             .groupBy(*keys, "cv_fold", "cv_leaf").applyInPandas(score, schema))
 
 
-def best_params(cv: DataFrame, grid_table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the candidate with the least mean fold MSE (ties to the lower id)."""
+def best_params(cv: DataFrame, grid_table: DataFrame, keys: Sequence[str], n_folds: int = 5
+                ) -> DataFrame:
+    """Per key, the candidate with the least mean fold MSE (ties to the lower id).
+
+    Only candidates scored on all ``n_folds`` folds compete.
+    """
     keys = list(keys)
-    mean = cv.groupBy(*keys, "candidate_id").agg(F.avg("mse").alias("mean_mse"))
+    mean = (cv.groupBy(*keys, "candidate_id")
+            .agg(F.avg("mse").alias("mean_mse"), F.count_distinct("fold").alias("_folds"))
+            .filter(F.col("_folds") == n_folds))
     best = mean.groupBy(*keys).agg(
         F.min_by(F.struct("candidate_id", "mean_mse"),
                  F.struct("mean_mse", "candidate_id")).alias("_b"))
@@ -184,6 +197,15 @@ def fit_forests(features: DataFrame, best: DataFrame, keys: Sequence[str], horiz
         T.StructField("scored", SCORED_TYPE), T.StructField("forecast", FORECAST_TYPE)])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return fit_one(pdf)
+        except (ValueError, ArithmeticError, IndexError) as exc:
+            row = {k: pdf[k].iloc[0] for k in keys}
+            row["status"] = f"failed: {exc}"
+            return pd.DataFrame({c: pd.Series([row.get(c)], dtype=object)
+                                 for c in schema.fieldNames()})
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds", kind="stable").reset_index(drop=True)
         p = pdf["params"].iloc[0]
         train = pdf["is_train"].to_numpy(dtype=bool)
@@ -255,6 +277,7 @@ def predict_forests(models: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def holdout_predictions(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per feature row: actual, one-step prediction and the held-out actuals' range."""
     keys = list(keys)
+    models = models.filter(F.col("status") == "ok")
     scored = models.select(*keys, F.inline("scored"))
     held = F.when(~F.col("is_train"), F.col("actual"))
     w = Window.partitionBy(*keys)
@@ -266,6 +289,7 @@ def holdout_predictions(models: DataFrame, keys: Sequence[str]) -> DataFrame:
 def recursive_forecast(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The 12 recursive forecasts per key, unrounded, rounded and truncated."""
     keys = list(keys)
+    models = models.filter(F.col("status") == "ok")
     return models.select(*keys, F.inline("forecast")).select(
         *keys, "step", "ds", "yhat", round_half_even(F.col("yhat")).alias("yhat_rounded"),
         truncate_to_long(F.col("yhat")).alias("yhat_truncated"))
@@ -274,6 +298,7 @@ def recursive_forecast(models: DataFrame, keys: Sequence[str]) -> DataFrame:
 def feature_importance(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and feature, the impurity importance, ranked highest first."""
     keys = list(keys)
+    models = models.filter(F.col("status") == "ok")
     imp = models.select(*keys, F.inline(F.arrays_zip(
         F.col("features").alias("feature"), F.col("importances").alias("importance"))))
     return rank_by(imp, "importance", "feature", partition=keys)
@@ -282,6 +307,7 @@ def feature_importance(models: DataFrame, keys: Sequence[str]) -> DataFrame:
 def forecast_timeline(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Actual, held-out predicted and future values of each key on one time axis."""
     keys = list(keys)
+    models = models.filter(F.col("status") == "ok")
     scored = models.select(*keys, F.inline("scored"))
     actual = scored.select(*keys, F.lit("actual").alias("kind"), "ds",
                            F.col("actual").alias("value"))

@@ -50,7 +50,11 @@ def fit_models(current: DataFrame, key: str, model_dir: str,
 
 
 def summary(models: DataFrame, key: str) -> DataFrame:
-    """Per key: held-out metrics, best parameters and 12 forecasts truncated toward zero."""
+    """Per key: held-out metrics, best parameters and 12 forecasts truncated toward zero.
+
+    Keys whose fit failed are left out (their status stays in the model table).
+    """
+    models = models.filter(F.col("status") == "ok")
     held = models.select(key, F.inline("scored")).filter(~F.col("is_train"))
     metrics = regression_metrics(held, [key], "actual", "predicted").drop("n")
     fc = forecast_columns(models.select(key, F.inline("forecast")), [key], "yhat",
