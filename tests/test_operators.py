@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import (flag_contains, flag_prefix, flag_present,
