@@ -110,6 +110,18 @@ def limit_to_keys(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(chosen.select(F.col("key_value").alias(key))), key, "left_semi")
 
 
+def limit_keys(rows: DataFrame, key: str, n: int | None) -> DataFrame:
+    """Rows of the first ``n`` keys in code-point order, or all rows when ``n`` is None.
+
+    A quick run forecasts a few keys; the limit is applied before any fit.
+    """
+    if n is None:
+        return rows
+    chosen = first_keys(rows, key, n).select(F.col("key_value").cast(rows.schema[key].dataType)
+                                             .alias("key_value"))
+    return limit_to_keys(rows, key, chosen)
+
+
 def forest_feature_table(series: DataFrame, keys, covariates: Sequence[str] = FOREST_COVARIATES,
                          max_lags: int = 6, min_rows: int = 10, train_fraction: float = 0.8,
                          n_folds: int = 5) -> DataFrame:
@@ -150,19 +162,34 @@ def forest_feature_table(series: DataFrame, keys, covariates: Sequence[str] = FO
                     *[f"z_{c}" for c in features]))
 
 
-def future_month_ends(series: DataFrame, keys, horizon: int = 12) -> DataFrame:
-    """History dates (step 0) plus ``horizon`` month ends starting in the last history month.
+def future_month_ends(series: DataFrame, keys, horizon: int = 12,
+                      anchor: str = "month_end") -> DataFrame:
+    """History dates (step 0) plus ``horizon`` future dates per key.
 
-    History dates are month starts, so after 2024-12-01 come 2024-12-31 .. 2025-11-30.
+    With ``anchor="month_end"`` (the default) the future dates are month ends starting in
+    the last history month: history dates are month starts, so after 2024-12-01 come
+    2024-12-31 .. 2025-11-30. With ``anchor="month_start"`` they are the next month starts
+    (2025-01-01 .. 2025-12-01), which lines the trend model up with the forest.
     """
     ks = _keys(keys)
     history = series.select(*ks, "ds", F.lit(0).alias("step")).distinct()
     last = series.groupBy(*ks).agg(F.max("ds").alias("_last"))
-    future = (last.select(*ks, "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-                          .alias("step"))
-              .select(*ks, F.last_day(F.add_months("_last", F.col("step") - 1)).alias("ds"),
-                      "step"))
-    return history.unionByName(future)
+    steps = last.select(*ks, "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+                        .alias("step"))
+    if anchor == "month_start":
+        ds = F.add_months(F.trunc("_last", "month"), F.col("step"))
+    elif anchor == "month_end":
+        ds = F.last_day(F.add_months("_last", F.col("step") - 1))
+    else:
+        raise ValueError(f"anchor must be month_end or month_start, not {anchor!r}")
+    return history.unionByName(steps.select(*ks, ds.alias("ds"), "step"))
+
+
+def select_series(df: DataFrame, key: str, value, date: str = "ds", target: str = "y"
+                  ) -> DataFrame:
+    """One key's rows as ``(ds, y)``; the jobs group by the key instead of looping."""
+    return df.filter(F.col(key) == F.lit(value)).select(F.col(date).alias("ds"),
+                                                        F.col(target).alias("y"))
 
 
 def future_month_starts(features: DataFrame, keys, horizon: int = 12) -> DataFrame:

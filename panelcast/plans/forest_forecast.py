@@ -35,21 +35,24 @@ def tune(features: DataFrame, key: str, grid: dict = forest.PARAM_GRID):
 
 
 def fit_models(current: DataFrame, key: str, model_dir: str,
-               grid: dict = forest.PARAM_GRID) -> tuple[DataFrame, DataFrame]:
+               grid: dict = forest.PARAM_GRID, horizon: int = 12,
+               limit: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Tune and fit every key's forest; the model table is written once and read back.
 
     Returns (features, models). Writing the feature table and the model table cuts the
     lineage, so the consumers below never recompute a fit, and a lost executor only
     reruns its own tasks.
     """
+    current = series.limit_keys(current, key, limit)
     features = write_and_reload(forest_features(current, key), f"{model_dir}/features")
     _, best = tune(features, key, grid)
     best = write_and_reload(best, f"{model_dir}/best_params")
-    models = write_and_reload(forest.fit_forests(features, best, [key]), f"{model_dir}/models")
+    models = write_and_reload(forest.fit_forests(features, best, [key], horizon=horizon),
+                              f"{model_dir}/models")
     return features, models
 
 
-def summary(models: DataFrame, key: str) -> DataFrame:
+def summary(models: DataFrame, key: str, horizon: int = 12) -> DataFrame:
     """Per key: held-out metrics, best parameters and 12 forecasts truncated toward zero.
 
     Keys whose fit failed are left out (their status stays in the model table).
@@ -58,22 +61,24 @@ def summary(models: DataFrame, key: str) -> DataFrame:
     held = models.select(key, F.inline("scored")).filter(~F.col("is_train"))
     metrics = regression_metrics(held, [key], "actual", "predicted").drop("n")
     fc = forecast_columns(models.select(key, F.inline("forecast")), [key], "yhat",
-                          whole=truncate_to_long)
+                          horizon=horizon, whole=truncate_to_long)
     return (metrics.join(models.select(key, F.col("params").alias("best_params")), key)
             .join(fc, key)
             .select(key, "mae", "rmse", "r2", "mape", "best_params",
-                    *[f"forecast_month_{i}" for i in range(1, 13)]))
+                    *[f"forecast_month_{i}" for i in range(1, horizon + 1)]))
 
 
 def forest_forecast(current: DataFrame, key: str, out_dir: str, prefix: str,
-                    grid: dict = forest.PARAM_GRID) -> DataFrame:
+                    grid: dict = forest.PARAM_GRID, horizon: int = 12,
+                    limit: int | None = None) -> DataFrame:
     """Run the whole forest forecast for ``key`` and write its tables under ``out_dir``.
 
     Written: ``{prefix}summary``; per key ``{prefix}forecast`` (12 month starts, rounded half
     to even), ``{prefix}importance`` (ranked) and ``{prefix}holdout`` (held-out actual and
-    predicted pairs). Returns the summary as written.
+    predicted pairs). ``limit`` forecasts only the first keys; ``horizon`` sets the months.
+    Returns the summary as written.
     """
-    _, models = fit_models(current, key, f"{out_dir}/{prefix}model", grid)
+    _, models = fit_models(current, key, f"{out_dir}/{prefix}model", grid, horizon, limit)
     fc = forest.recursive_forecast(models, [key]).select(
         key, "step", "ds", F.col("yhat_rounded").alias("yhat"))
     write_per_key(fc, f"{out_dir}/{prefix}forecast", [key], ["step"])
@@ -82,7 +87,7 @@ def forest_forecast(current: DataFrame, key: str, out_dir: str, prefix: str,
     pairs = forest.holdout_predictions(models, [key]).filter(~F.col("is_train"))
     write_per_key(pairs.select(key, "ds", "actual", "predicted"), f"{out_dir}/{prefix}holdout",
                   [key], ["ds"])
-    result = summary(models, key)
+    result = summary(models, key, horizon)
     write_table(result, f"{out_dir}/{prefix}summary")
     return result.sparkSession.read.parquet(f"{out_dir}/{prefix}summary")
 

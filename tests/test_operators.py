@@ -249,3 +249,22 @@ def test_global_rank_matches_window_rank(spark):
         df, [F.col("m").desc_nulls_last(), F.col("name").asc()]).collect()}
     expect = {r.name: r["rank"] for r in explore.rank_by(df, "m", "name").collect()}
     assert got == expect and sorted(got.values()) == list(range(1, 301))
+
+
+def test_month_start_anchor_and_series_selection(spark):
+    s = spark.createDataFrame([("k", D(2023, 12, 1), 2.0), ("j", D(2023, 12, 1), 3.0)],
+                              "k string, ds date, y double")
+    starts = sorted((r.step, r.ds) for r in series.future_month_ends(s.filter("k = 'k'"), "k",
+                                                                     anchor="month_start").collect())
+    assert starts[1] == (1, D(2024, 1, 1)) and starts[-1] == (12, D(2024, 12, 1))
+    assert [tuple(r) for r in series.select_series(s, "k", "j").collect()] == [(D(2023, 12, 1), 3.0)]
+
+
+def test_wide_one_hot_and_regressor_selection(spark):
+    df = spark.createDataFrame([("b", 1.0, "x"), ("a", 2.0, "y"), (None, 3.0, "z")],
+                               "CITY string, AVG_MONTHLY_POPULATION double, note string")
+    wide = prepare.one_hot_wide(df, {"CITY": ["b"]})
+    assert wide.columns == ["AVG_MONTHLY_POPULATION", "note", "CITY_b"]
+    assert [r.CITY_b for r in wide.collect()] == [1, 0, 0]
+    assert prepare.select_regressors(wide, ["AVG_MONTHLY_POPULATION", "note", "absent"]) == \
+        ["AVG_MONTHLY_POPULATION", "CITY_b"]
