@@ -64,14 +64,16 @@ def bind_by_name(df: DataFrame, columns=REQUIRED_COLUMNS + (DELIVERY_TIME,)) ->
 
 
 def read_sales_feed(spark: SparkSession, path: str, fmt: str = "parquet",
-                    null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+                    null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read the raw feed as delivered (every row, repeats included), bound by name.
 
     CSV is read with every column as text and cast by name, because an explicit CSV
-    schema would bind by position.
+    schema would bind by position. Spark reads an empty field as NULL, quoted or not, which
+    no job distinguishes from empty text; ``null_tokens`` (say ``("NA", "N/A")``) adds
+    texts that mean NULL.
     """
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+        raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
         for token in null_tokens:
             raw = raw.replace(token, None)
         return bind_by_name(raw)

@@ -26,7 +26,7 @@ def parse_sample(df: DataFrame, date_col: str = "DATE") -> DataFrame:
 def read_sample(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the exploration sample by column name and parse its DATE."""
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+        raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
     else:
         raw = spark.read.format(fmt).load(path)
     missing = [n for n, _ in SAMPLE_COLUMNS if n not in raw.columns]
