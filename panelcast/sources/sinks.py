@@ -6,17 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Timestamps in CSV keep microseconds (the default format stops at milliseconds).
-CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# CSV output keeps text exactly (no trimming: a trailing space makes another key), doubles
+# quotes inside text, and keeps timestamp microseconds (the default stops at milliseconds).
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False,
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one table, replacing what was there (CSV gets a header)."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        # Quotes inside text are doubled (RFC 4180), as the CSV readers here expect.
-        writer = (writer.option("header", True).option("escape", '"')
-                  .option("timestampNTZFormat", CSV_TIMESTAMP))
+        writer = writer.options(**CSV_WRITE)
     writer.format(fmt).save(path)
 
 
@@ -31,8 +32,7 @@ def write_per_key(df: DataFrame, path: str, keys: Sequence[str], order: Sequence
         out = out.sortWithinPartitions(*keys, *order)
     writer = out.write.mode("overwrite").partitionBy(*keys)
     if fmt == "csv":
-        writer = (writer.option("header", True).option("escape", '"')
-                  .option("timestampNTZFormat", CSV_TIMESTAMP))
+        writer = writer.options(**CSV_WRITE)
     writer.format(fmt).save(path)
 
 
