@@ -119,3 +119,20 @@ def test_held_out_rows_do_not_change_the_model(spark):
     b = forest.holdout_predictions(forest.fit_forests(changed, best, ["k"]), ["k"]).toPandas()
     pd.testing.assert_series_equal(a.sort_values("ds").predicted.reset_index(drop=True),
                                    b.sort_values("ds").predicted.reset_index(drop=True))
+
+
+def test_stored_models_predict_like_the_fit(spark):
+    """Scoring feature rows with the model table (cogrouped) gives the fit's own predictions."""
+    cols = ", ".join(f"{c} double" for c in series.FOREST_COVARIATES)
+    df = spark.createDataFrame(_series_rows(), f"k string, ds date, y double, {cols}")
+    features = series.forest_feature_table(df, "k")
+    grid = {"n_estimators": [8], "max_depth": [None], "min_samples_split": [2],
+            "min_samples_leaf": [1]}
+    best = forest.best_params(forest.cross_validate(features, ["k"], grid),
+                              forest.parameter_grid(spark, grid), ["k"])
+    models = forest.fit_forests(features, best, ["k"]).cache()
+    fitted = forest.holdout_predictions(models, ["k"]).select("k", "ds", "predicted").toPandas()
+    rescored = forest.predict_forests(models, features, ["k"]).toPandas()
+    merged = fitted.merge(rescored, on=["k", "ds"], suffixes=("_fit", "_table"))
+    assert len(merged) == len(fitted)
+    assert np.allclose(merged.predicted_fit, merged.predicted_table, rtol=1e-9)
