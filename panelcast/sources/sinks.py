@@ -22,11 +22,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_per_key(df: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = (),
-                  fmt: str = "parquet") -> None:
-    """Write one folder per key value (``key=value``), each sorted by ``order``.
+                  fmt: str = "parquet", layout: str = "clustered") -> None:
+    """Write a per-key result so each key's rows can be read on their own, sorted by ``order``.
 
-    Rows are clustered by key first, so each key's folder is written by one task.
+    ``layout="clustered"`` (the default) writes one table range-partitioned and sorted by
+    key: a key's rows are contiguous in one file, and Parquet min/max statistics let a
+    reader filtering on the key skip the rest — the number of files does not grow with the
+    number of keys. ``layout="folders"`` writes one folder per key value (``key=value``),
+    for a handful of keys or for CSV exports meant to be opened one key at a time.
     """
+    if layout == "clustered":
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order)
+        writer = out.write.mode("overwrite")
+        if fmt == "csv":
+            writer = writer.options(**CSV_WRITE)
+        writer.format(fmt).save(path)
+        return
+    if layout != "folders":
+        raise ValueError(f"layout must be clustered or folders, not {layout!r}")
     out = df.repartition(*keys)
     if order:
         out = out.sortWithinPartitions(*keys, *order)

@@ -37,8 +37,19 @@ def test_per_key_folders(spark, tmp_path):
     df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), ("b ", 1, 3.0)],
                                "k string, step int, v double")
     path = str(tmp_path / "per_key")
-    write_per_key(df, path, ["k"], ["step"], fmt="csv")
+    write_per_key(df, path, ["k"], ["step"], fmt="csv", layout="folders")
     back = spark.read.csv(path, header=True, inferSchema=True)
     assert sorted((r.k, r.step, r.v) for r in back.collect()) == [("a", 1, 1.0), ("a", 2, 2.0),
                                                                    ("b ", 1, 3.0)]
     assert back.filter(F.col("k") == "b ").count() == 1
+
+
+def test_clustered_per_key_table(spark, tmp_path):
+    df = spark.createDataFrame([(f"k{i % 7}", i, float(i)) for i in range(70)],
+                               "k string, step int, v double")
+    path = str(tmp_path / "clustered")
+    write_per_key(df, path, ["k"], ["step"])
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    plan = back.filter(F.col("k") == "k3")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(k), EqualTo(k,k3)]" in plan
