@@ -46,8 +46,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/panelcast/{name}/{uuid.uuid4().hex}"
 
 
-def task_partitions(spark: SparkSession, factor: int = 2) -> int:
-    """Partition count for grouped model fits: enough tasks to keep every core busy."""
+FIT_TASKS_PER_CORE = "spark.panelcast.fitTasksPerCore"
+
+
+def task_partitions(spark: SparkSession, factor: int | None = None) -> int:
+    """Partition count for grouped model fits.
+
+    Fits vary in cost, so several small partitions per core keep every core busy to the end
+    (16 per core by default; set ``spark.panelcast.fitTasksPerCore`` to change it). The
+    count is explicit so adaptive execution cannot merge the tiny fit inputs into one task.
+    """
+    if factor is None:
+        factor = int(spark.conf.get(FIT_TASKS_PER_CORE, "16"))
     return max(spark.sparkContext.defaultParallelism * factor, 8)
 
 
