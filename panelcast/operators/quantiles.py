@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import task_partitions
 from panelcast.sources.sinks import materialize
 
 _LOCAL_BITS = 33
@@ -28,8 +27,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull())
-    n_parts = task_partitions(df.sparkSession)
-    ordered = (vals.repartitionByRange(n_parts, *groups, "_v")
+    ordered = (vals.repartitionByRange(*groups, "_v")
                .sortWithinPartitions(*groups, "_v")
                .withColumn("_id", F.monotonically_increasing_id()))
     ordered = materialize(ordered, "quantile_sort")
@@ -69,9 +67,8 @@ def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataF
     The rows are range-partitioned and sorted by ``order`` (which should break all ties),
     materialised once, and ranked as partition offset plus position in the partition.
     """
-    n_parts = task_partitions(df.sparkSession)
     cols = df.columns
-    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_id", F.monotonically_increasing_id()))
     ordered = materialize(ordered, "global_rank").select(
         *cols, F.shiftright("_id", _LOCAL_BITS).alias("_pid"),
