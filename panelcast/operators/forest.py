@@ -78,7 +78,7 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
 
 def cross_validate(features: DataFrame, keys: Sequence[str], grid: dict = PARAM_GRID,
                    max_lags: int = 6, covariates: Sequence[str] = FOREST_COVARIATES,
-                   seed: int = FOREST_SEED) -> DataFrame:
+                   seed: int = FOREST_SEED, n_keys: int | None = None) -> DataFrame:
     """Validation MSE per key, candidate and fold, over the training rows.
 
     Each training row is repeated once per (validation fold, leaf size) with a generator, and
@@ -135,7 +135,8 @@ def cross_validate(features: DataFrame, keys: Sequence[str], grid: dict = PARAM_
                         "mse": float(np.mean((yv - pred) ** 2))})
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    n = task_partitions(features.sparkSession)
+    groups = None if n_keys is None else n_keys * len(folds) * len(leaves)
+    n = task_partitions(features.sparkSession, groups)
     return (replicated.repartition(n, *keys, "cv_fold", "cv_leaf")
             .groupBy(*keys, "cv_fold", "cv_leaf").applyInPandas(score, schema))
 
@@ -169,7 +170,7 @@ FORECAST_TYPE = T.ArrayType(T.StructType([
 
 def fit_forests(features: DataFrame, best: DataFrame, keys: Sequence[str], horizon: int = 12,
                 max_lags: int = 6, covariates: Sequence[str] = FOREST_COVARIATES,
-                seed: int = FOREST_SEED) -> DataFrame:
+                seed: int = FOREST_SEED, n_keys: int | None = None) -> DataFrame:
     """Fit each key's tuned forest on its training rows: the model table, one row per key.
 
     Besides the trees, the row carries the training mean and deviation of every feature
@@ -245,7 +246,7 @@ def fit_forests(features: DataFrame, best: DataFrame, keys: Sequence[str], horiz
                     "scored": scored, "forecast": forecast})
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    n = task_partitions(features.sparkSession)
+    n = task_partitions(features.sparkSession, n_keys)
     return rows.repartition(n, *keys).groupBy(*keys).applyInPandas(fit, schema)
 
 

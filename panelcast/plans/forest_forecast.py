@@ -26,10 +26,11 @@ def forest_features(current: DataFrame, key: str, max_lags: int = 6,
     return series.forest_feature_table(monthly, key, covariates, max_lags)
 
 
-def tune(features: DataFrame, key: str, grid: dict = forest.PARAM_GRID):
+def tune(features: DataFrame, key: str, grid: dict = forest.PARAM_GRID,
+         n_keys: int | None = None):
     """Cross-validation scores and the best candidate per key."""
     spark = features.sparkSession
-    cv = forest.cross_validate(features, [key], grid)
+    cv = forest.cross_validate(features, [key], grid, n_keys=n_keys)
     best = forest.best_params(cv, forest.parameter_grid(spark, grid), [key])
     return cv, best
 
@@ -45,10 +46,13 @@ def fit_models(current: DataFrame, key: str, model_dir: str,
     """
     current = series.limit_keys(current, key, limit)
     features = write_and_reload(forest_features(current, key), f"{model_dir}/features")
-    _, best = tune(features, key, grid)
+    # The written feature table makes the key count cheap; it sizes the fit partitions.
+    n_keys = features.select(key).distinct().count()
+    _, best = tune(features, key, grid, n_keys)
     best = write_and_reload(best, f"{model_dir}/best_params")
-    models = write_and_reload(forest.fit_forests(features, best, [key], horizon=horizon),
-                              f"{model_dir}/models")
+    models = write_and_reload(
+        forest.fit_forests(features, best, [key], horizon=horizon, n_keys=n_keys),
+        f"{model_dir}/models")
     return features, models
 
 

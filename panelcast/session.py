@@ -49,16 +49,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
 FIT_TASKS_PER_CORE = "spark.panelcast.fitTasksPerCore"
 
 
-def task_partitions(spark: SparkSession, factor: int | None = None) -> int:
+def task_partitions(spark: SparkSession, n_groups: int | None = None) -> int:
     """Partition count for grouped model fits.
 
-    Fits vary in cost, so several small partitions per core keep every core busy to the end
-    (16 per core by default; set ``spark.panelcast.fitTasksPerCore`` to change it). The
-    count is explicit so adaptive execution cannot merge the tiny fit inputs into one task.
+    With a known number of groups, up to ``spark.panelcast.fitTasksPerCore`` (16) small
+    partitions per core, but never more than there are groups: uneven fits then still keep
+    every core busy to the end, and few keys do not pay for empty tasks. Without it, two per
+    core. The count is explicit so adaptive execution cannot merge the tiny fit inputs into
+    one task.
     """
-    if factor is None:
-        factor = int(spark.conf.get(FIT_TASKS_PER_CORE, "16"))
-    return max(spark.sparkContext.defaultParallelism * factor, 8)
+    cores = spark.sparkContext.defaultParallelism
+    if n_groups is None:
+        return max(cores * 2, 8)
+    per_core = int(spark.conf.get(FIT_TASKS_PER_CORE, "16"))
+    return max(min(n_groups, cores * per_core), 1)
 
 
 def ship_with_tasks(module) -> None:
