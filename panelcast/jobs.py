@@ -413,7 +413,7 @@ def _dealer_trend_results(monthly: DataFrame) -> DataFrame:
     models = materialize(dm.fit_series_models(dm.series_stats(monthly, [SHOP]), [SHOP]),
                          "dealer_trend_models")
     points = dm.predict(models, series.future_month_ends(monthly, SHOP), [SHOP])
-    return tf._summary(points, monthly, SHOP)
+    return tf.summarize(points, monthly, SHOP)
 
 
 def incremental_forecast_refresh(spark, data_dir):
