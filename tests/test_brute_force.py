@@ -109,3 +109,54 @@ def test_trend_fit_satisfies_optimality_conditions():
             assert abs(gj) <= lam * (1 + 1e-6) + 1e-9 * scale
         else:
             assert abs(gj + lam * np.sign(d)) <= 1e-6 * scale
+
+
+def test_dealer_statistics_equal_row_level_sums(spark):
+    """The Spark statistics (per date, city and cuisine, dummies scattered per date) give
+    the same model as summing the full row-level regressor vectors per date directly."""
+    import datetime as dt
+
+    import pandas as pd
+
+    from panelcast.operators import decomposable as dm
+    from panelcast.operators import prepare
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(30):
+        day = dt.date(2019 + i // 12, i % 12 + 1, 1)
+        for r in range(6):
+            city = ["c0", "c1", "c2"][r % 3]
+            cuisine = ["k0", "k1"][(r + i) % 2] if r != 5 else None
+            a, b = float(rng.normal() + 5), float(r % 2)
+            y = 1e5 * (1 + 0.1 * np.sin(i / 2)) * (1 + 0.05 * (a - 5)) * (1 + 0.02 * r)
+            rows.append((7, day, city, cuisine, float(round(y)), a, b))
+    df = spark.createDataFrame(rows, "dealer long, DATE date, CITY string, CUISINE_CAT_1 string, "
+                                     "target_amount double, a double, b double")
+    levels = {"CITY": ["c1", "c2"], "CUISINE_CAT_1": ["k1"]}
+    usable = prepare.usable_regressors(df, levels, "dealer", ["a", "b"])
+    stats = dm.row_stats(df, ["dealer"], regressors=["a", "b"])
+    model = dm.fit_regressor_models(stats, usable, ["dealer"], regressors=["a", "b"],
+                                    binary=["b"]).collect()[0]
+    assert model.status == "ok"
+    names = [r.name for r in model.regressors]
+    assert names == ["a", "b", "CITY_c1", "CITY_c2", "CUISINE_CAT_1_k1"]
+
+    # Brute force: the full regressor vector of every row, summed per date.
+    pdf = pd.DataFrame(rows, columns=["dealer", "DATE", "CITY", "CUISINE_CAT_1", "y", "a", "b"])
+    X = np.column_stack([pdf.a, pdf.b, pdf.CITY == "c1", pdf.CITY == "c2",
+                         pdf.CUISINE_CAT_1 == "k1"]).astype(float)
+    days = (pd.to_datetime(pdf.DATE) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(float)
+    uniq, slot = np.unique(days, return_inverse=True)
+    D, q = len(uniq), X.shape[1]
+    y = pdf.y.to_numpy(float)
+    st = tk.DateStats(days=uniq, n=np.bincount(slot).astype(float),
+                      sy=np.bincount(slot, y), syy=np.bincount(slot, y * y),
+                      sx=np.zeros((D, q)), sxx=np.zeros((D, q, q)), sxy=np.zeros((D, q)))
+    for i in range(len(y)):
+        st.sx[slot[i]] += X[i]
+        st.sxx[slot[i]] += np.outer(X[i], X[i])
+        st.sxy[slot[i]] += X[i] * y[i]
+    expect = tk.fit(st, np.abs(y).max(), binary=np.array([False, True, True, True, True]))
+    assert np.allclose([r.coef for r in model.regressors], expect.reg_coef, rtol=1e-7, atol=1e-10)
+    assert np.isclose(model.slope, expect.k, rtol=1e-7) and np.isclose(model.sigma, expect.sigma)
