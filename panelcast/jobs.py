@@ -22,26 +22,32 @@ CATEGORY = "CUISINE_CAT_1"
 
 
 def feed_path(data_dir: str) -> str:
+    """Path of the monthly sales feed in a data folder."""
     return f"{data_dir.rstrip('/')}/restaurant_sales.parquet"
 
 
 def revisions_path(data_dir: str) -> str:
+    """Path of the late revisions in a data folder."""
     return f"{data_dir.rstrip('/')}/sales_revisions.parquet"
 
 
 def sample_path(data_dir: str) -> str:
+    """Path of the exploration sample in a data folder."""
     return f"{data_dir.rstrip('/')}/cuisine_trend.parquet"
 
 
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as delivered, every row, bound by column name."""
     return feed.read_sales_feed(spark, feed_path(data_dir))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current panel: the latest delivery of each restaurant-month."""
     return feed.current_rows(raw_feed(spark, data_dir))
 
 
 def exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration sample with its DATE parsed."""
     return sample.read_sample(spark, sample_path(data_dir))
 
 
@@ -68,108 +74,133 @@ def ingest_exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant-months delivered more than once, to audit re-deliveries."""
     return feed.repeated_month_rows(raw_feed(spark, data_dir))
 
 
 # --- exploration sample -------------------------------------------------------------------
 
 def dataset_overview(spark, data_dir):
+    """One-row overview of the sample: rows, columns, date range, categories."""
     return explore.dataset_overview(exploration_sample(spark, data_dir))
 
 
 def distinct_categories(spark, data_dir):
+    """The categories present in the sample."""
     return explore.distinct_values(exploration_sample(spark, data_dir), "CATEGORY")
 
 
 def describe_numeric_columns(spark, data_dir):
+    """Count, mean, deviation, extremes and quartiles of each numeric and date column."""
     return explore.describe_columns(exploration_sample(spark, data_dir))
 
 
 def category_row_counts(spark, data_dir):
+    """Rows per category, most first."""
     return explore.value_counts(exploration_sample(spark, data_dir), "CATEGORY")
 
 
 def mean_sales_by_category(spark, data_dir):
+    """Mean monthly sales per category, highest first."""
     return explore.mean_by(exploration_sample(spark, data_dir), "CATEGORY", ranked=True)
 
 
 def mean_sales_by_calendar_month(spark, data_dir):
+    """Mean monthly sales per calendar month, all years pooled."""
     return explore.mean_by(exploration_sample(spark, data_dir), "MONTH")
 
 
 def mean_sales_by_year(spark, data_dir):
+    """Mean monthly sales per year."""
     return explore.mean_by(exploration_sample(spark, data_dir), "YEAR")
 
 
 def mean_sales_by_station(spark, data_dir):
+    """Mean monthly sales per nearest station, highest first."""
     return explore.mean_by(exploration_sample(spark, data_dir), "NEAREST_STATION_INFO",
                            ranked=True, many_values=True)
 
 
 def month_category_pivot(spark, data_dir):
+    """Mean sales for every calendar month and category (the full grid)."""
     return explore.month_category_pivot(exploration_sample(spark, data_dir))
 
 
 def seasonal_strength_by_category(spark, data_dir):
+    """Per category, the mean within-month spread of sales relative to its mean."""
     return explore.seasonal_strength(exploration_sample(spark, data_dir))
 
 
 def box_stats_by_category(spark, data_dir):
+    """Box-plot statistics of footfall, rating and seats per category."""
     return explore.box_stats(exploration_sample(spark, data_dir))
 
 
 def correlation_matrix(spark, data_dir):
+    """Pearson correlations among sales and its four features, pairwise complete."""
     return explore.correlation_matrix(exploration_sample(spark, data_dir))
 
 
 def sales_correlations(spark, data_dir):
+    """Signed correlation of each feature with sales, strongest positive first."""
     return explore.target_correlations(exploration_sample(spark, data_dir))
 
 
 def category_trend_points(spark, data_dir):
+    """The (category, date, sales) points of the trend chart."""
     return explore.trend_points(exploration_sample(spark, data_dir))
 
 
 def feature_scatter_points(spark, data_dir):
+    """The (category, feature, x, sales) points of the feature charts."""
     return explore.feature_points(exploration_sample(spark, data_dir))
 
 
 # --- current panel: profiles and series ---------------------------------------------------
 
 def distinct_shops(spark, data_dir):
+    """The dealers with current rows, their row counts and month span."""
     return series.key_span(current(spark, data_dir), SHOP)
 
 
 def limit_to_first_keys(spark, data_dir):
+    """The first three categories in code-point order, for a quick run."""
     return series.first_keys(current(spark, data_dir), CATEGORY, 3)
 
 
 def monthly_sales_by_shop(spark, data_dir):
+    """Monthly sales total per dealer, the series both model families forecast."""
     return series.monthly_totals(current(spark, data_dir), SHOP)
 
 
 def monthly_sales_by_category(spark, data_dir):
+    """Monthly sales total per category, the series both model families forecast."""
     return series.monthly_totals(current(spark, data_dir), CATEGORY)
 
 
 def monthly_covariates_by_shop(spark, data_dir):
+    """Monthly means of the forest covariates per dealer."""
     return series.monthly_covariates(current(spark, data_dir), SHOP)
 
 
 def monthly_covariates_by_category(spark, data_dir):
+    """Monthly means of the forest covariates per category."""
     return series.monthly_covariates(current(spark, data_dir), CATEGORY)
 
 
 def sales_lag_features(spark, data_dir):
+    """Each dealer's monthly totals with the previous six rows' totals as lags."""
     s = series.monthly_totals(current(spark, data_dir), SHOP).drop("n_rows")
     return series.lag_features(s, SHOP)
 
 
 def series_gap_report(spark, data_dir):
+    """Per dealer, the span of its series and the months inside it without rows."""
     return series.series_gap_report(series.monthly_totals(current(spark, data_dir), SHOP), SHOP)
 
 
 def last_months_per_shop(spark, data_dir):
+    """The latest 12 monthly totals of each dealer, ranked from the latest."""
     s = series.monthly_totals(current(spark, data_dir), SHOP).drop("n_rows")
     return series.series_edge(s, SHOP, 12)
 
@@ -181,15 +212,18 @@ def naive_lag1_metrics(spark, data_dir):
 
 
 def future_month_ends(spark, data_dir):
+    """Per category, its history dates plus the next 12 month ends."""
     return series.future_month_ends(
         series.monthly_totals(current(spark, data_dir), CATEGORY), CATEGORY)
 
 
 def business_age(spark, data_dir):
+    """Per current row, calendar years since opening, unknowns filled by the median."""
     return prepare.business_age(current(spark, data_dir))
 
 
 def approx_median_business_age(spark, data_dir):
+    """Approximate median of the known business ages, with their count."""
     return prepare.approx_median_business_age(current(spark, data_dir))
 
 
@@ -200,10 +234,12 @@ def prepare_forecast_features(spark, data_dir):
 
 
 def city_cuisine_dummies(spark, data_dir):
+    """One-hot CITY and CUISINE_CAT_1 (first level dropped) per current row, long."""
     return prepare.city_cuisine_dummies(current(spark, data_dir))
 
 
 def usable_regressors_by_shop(spark, data_dir):
+    """Per dealer and candidate regressor: NULL count, distinct values, status."""
     cur = current(spark, data_dir)
     levels = prepare.dummy_levels(cur)
     rows = prepare.shop_model_rows(prepare.prepare_features(cur))
@@ -219,6 +255,7 @@ def correlation_importance_by_category(spark, data_dir):
 
 
 def approx_quartiles_by_category(spark, data_dir):
+    """Approximate quartiles of footfall, rating, seats and sales per category."""
     return prepare.approx_quartiles(current(spark, data_dir))
 
 
@@ -232,6 +269,7 @@ def apply_sales_revisions(spark, data_dir):
 
 
 def revised_monthly_sales_by_shop(spark, data_dir):
+    """Monthly sales total per dealer after late revisions are merged."""
     revs = revisions.read_revisions(spark, revisions_path(data_dir))
     merged = revisions.apply_revisions(current(spark, data_dir), revs)
     return (series.with_month_date(merged.filter(F.col(SHOP).isNotNull()))
@@ -244,16 +282,19 @@ def revised_monthly_sales_by_shop(spark, data_dir):
 # --- lag forest ---------------------------------------------------------------------------
 
 def _forest_run(spark, data_dir, key):
+    """Fit the category or dealer forests once, returning (features, models)."""
     from panelcast.plans import forest_forecast as ff
     return ff.fit_models(current(spark, data_dir), key, run_dir(spark, f"forest_{key}"))
 
 
 def forest_features_by_category(spark, data_dir):
+    """The forest's feature table per category: lags, covariates, split, z, fold."""
     from panelcast.plans import forest_forecast as ff
     return ff.forest_features(current(spark, data_dir), CATEGORY)
 
 
 def forest_features_by_shop(spark, data_dir):
+    """The forest's feature table per dealer: lags, covariates, split, z, fold."""
     from panelcast.plans import forest_forecast as ff
     return ff.forest_features(current(spark, data_dir), SHOP)
 
@@ -271,6 +312,7 @@ def future_month_starts(spark, data_dir):
 
 
 def forest_cv_scores(spark, data_dir):
+    """Per category, validation MSE of every forest candidate on every fold."""
     from panelcast.operators import forest
     from panelcast.plans import forest_forecast as ff
     features = ff.forest_features(current(spark, data_dir), CATEGORY)
@@ -278,42 +320,50 @@ def forest_cv_scores(spark, data_dir):
 
 
 def forest_best_params(spark, data_dir):
+    """Per category, the forest candidate with the least mean validation MSE."""
     from panelcast.plans import forest_forecast as ff
     features = ff.forest_features(current(spark, data_dir), CATEGORY)
     return ff.tune(features, CATEGORY)[1]
 
 
 def forest_models(spark, data_dir):
+    """The tuned forest of every category as a table of trees."""
     return _forest_run(spark, data_dir, CATEGORY)[1]
 
 
 def forest_holdout_predictions(spark, data_dir):
+    """Per category, one-step predictions beside the actuals."""
     from panelcast.operators import forest
     return forest.holdout_predictions(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
 
 
 def forest_recursive_forecast(spark, data_dir):
+    """Per category, the forest's 12 recursive monthly forecasts."""
     from panelcast.operators import forest
     return forest.recursive_forecast(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
 
 
 def forest_feature_importance(spark, data_dir):
+    """Per category, impurity importance of each lag and covariate, ranked."""
     from panelcast.operators import forest
     return forest.feature_importance(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
 
 
 def forecast_timeline(spark, data_dir):
+    """Per category, actual, held-out predicted and future values on one axis."""
     from panelcast.operators import forest
     return forest.forecast_timeline(_forest_run(spark, data_dir, CATEGORY)[1], [CATEGORY])
 
 
 def forest_forecast_by_category(spark, data_dir):
+    """Tune, score and forecast a lag forest per category; summary written."""
     from panelcast.plans import forest_forecast as ff
     return ff.forest_forecast(current(spark, data_dir), CATEGORY,
                               run_dir(spark, "forest_by_category"), "rf_cat_")
 
 
 def forest_forecast_by_shop(spark, data_dir):
+    """Tune, score and forecast a lag forest per dealer; summary written."""
     from panelcast.plans import forest_forecast as ff
     return ff.forest_forecast(current(spark, data_dir), SHOP,
                               run_dir(spark, "forest_by_shop"), "rf_shop_")
@@ -322,16 +372,19 @@ def forest_forecast_by_shop(spark, data_dir):
 # --- trend with yearly seasonality --------------------------------------------------------
 
 def decomposable_models(spark, data_dir):
+    """The trend-with-yearly-seasonality model of every category as coefficients."""
     from panelcast.plans import trend_forecast as tf
     return tf.category_models(current(spark, data_dir), CATEGORY)[1]
 
 
 def decomposable_models_with_regressors(spark, data_dir):
+    """The per-dealer trend model with regressors as coefficients."""
     from panelcast.plans import trend_forecast as tf
     return tf.shop_models(current(spark, data_dir), SHOP)
 
 
 def decomposable_forecast_points(spark, data_dir):
+    """Per category, fitted and forecast values with trend and yearly parts."""
     from panelcast.plans import trend_forecast as tf
     monthly, models = tf.category_models(current(spark, data_dir), CATEGORY)
     models = write_and_reload(models, f"{run_dir(spark, 'trend_models')}/models")
@@ -339,6 +392,7 @@ def decomposable_forecast_points(spark, data_dir):
 
 
 def decomposable_forecast_intervals(spark, data_dir):
+    """Per category, simulated 80% bounds of the forecast and the trend."""
     from panelcast.plans import trend_forecast as tf
     monthly, models = tf.category_models(current(spark, data_dir), CATEGORY)
     models = write_and_reload(models, f"{run_dir(spark, 'trend_models')}/models")
@@ -346,17 +400,20 @@ def decomposable_forecast_intervals(spark, data_dir):
 
 
 def decomposable_forecast_by_category(spark, data_dir):
+    """Fit, score in-sample and forecast the trend model per category."""
     from panelcast.plans import trend_forecast as tf
     return tf.category_forecast(current(spark, data_dir), CATEGORY,
                                 run_dir(spark, "trend_by_category"))
 
 
 def decomposable_forecast_by_shop(spark, data_dir):
+    """Fit, score in-sample and forecast the row-level trend model per dealer."""
     from panelcast.plans import trend_forecast as tf
     return tf.shop_forecast(current(spark, data_dir), run_dir(spark, "trend_by_shop"), SHOP)
 
 
 def future_regressor_means(spark, data_dir):
+    """Per dealer, the mean of each usable regressor (its value when forecasting)."""
     from panelcast.plans import trend_forecast as tf
     rows, levels, usable = tf.shop_inputs(current(spark, data_dir), SHOP)
     return prepare.regressor_means(rows, usable, levels, SHOP)
@@ -365,6 +422,7 @@ def future_regressor_means(spark, data_dir):
 # --- streaming ----------------------------------------------------------------------------
 
 def _stream_feed(spark, data_dir, name):
+    """Run the feed stream over the data folder to its end; returns its output folder."""
     from panelcast.streaming import deliveries
     out = run_dir(spark, name)
     for q in deliveries.run_feed_stream(spark, data_dir.rstrip("/"), out,
@@ -380,12 +438,14 @@ def stream_latest_deliveries(spark, data_dir):
 
 
 def stream_monthly_sales_by_shop(spark, data_dir):
+    """Monthly totals per dealer kept by the feed stream."""
     from panelcast.streaming import deliveries
     out = _stream_feed(spark, data_dir, "stream_totals")
     return deliveries.monthly_totals(spark, out, SHOP)
 
 
 def stream_monthly_sales_by_category(spark, data_dir):
+    """Monthly totals per category kept by the feed stream."""
     from panelcast.streaming import deliveries
     out = _stream_feed(spark, data_dir, "stream_totals")
     return deliveries.monthly_totals(spark, out, CATEGORY)
@@ -400,6 +460,7 @@ def forecast_all_modes(spark, data_dir):
 
 
 def exploration_report(spark, data_dir):
+    """Write every section of the exploratory report; return the overview row."""
     from panelcast.plans.explore_report import exploration_report as run
     return run(exploration_sample(spark, data_dir), run_dir(spark, "exploration_report"))
 
