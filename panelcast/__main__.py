@@ -19,6 +19,7 @@ from panelcast.sources.sinks import write_table
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, data_dir)."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and not name.startswith("_")
                   and fn.__module__ == jobs.__name__
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="python -m panelcast")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

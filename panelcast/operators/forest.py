@@ -44,11 +44,13 @@ PARAMS_TYPE = T.StructType([
 
 
 def lag_names(max_lags: int = 6) -> list[str]:
+    """Names of the lag features, lag_1 first."""
     return [f"lag_{k}" for k in range(1, max_lags + 1)]
 
 
 def feature_names(max_lags: int = 6, covariates: Sequence[str] = FOREST_COVARIATES
                   ) -> list[str]:
+    """Forest features in model order: lags, then covariates."""
     return lag_names(max_lags) + list(covariates)
 
 

@@ -267,6 +267,7 @@ def forest_mean(per_tree: np.ndarray) -> np.ndarray:
 
 
 def predict(forest: Forest, X: np.ndarray, **truncation) -> np.ndarray:
+    """Forest prediction: the mean of the (optionally truncated) trees."""
     return forest_mean(tree_predictions(forest, X, **truncation))
 
 

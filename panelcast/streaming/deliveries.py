@@ -197,6 +197,7 @@ def monthly_totals(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected rows the stream has written, with their reasons."""
     schema = T.StructType([T.StructField("RN", T.LongType()), T.StructField("YEAR", T.IntegerType()),
                            T.StructField("MONTH", T.IntegerType()),
                            T.StructField("loaded_at", T.TimestampNTZType()),
