@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.common import documents, words
 from panelcast.llm.decontaminate import find_contamination
+from panelcast.llm.languages import identify_languages
 from panelcast.llm.line_runs import delete_repeated_runs
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
+from panelcast.llm.passages import BYTES, WORDS, remove_repeated_passages
+from panelcast.llm.personal_data import KINDS, find_personal_data, listed
 from panelcast.llm.quality import judge_quality, trusted_ids
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.session import run_dir
@@ -44,6 +47,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 or more words that occur anywhere else."""
+    return remove_repeated_passages(documents(spark, data_dir), WORDS, 35, earlier=False).select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 50 or more bytes that an earlier one holds."""
+    return remove_repeated_passages(documents(spark, data_dir), BYTES, 50, earlier=True).select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of the learning."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return identify_languages(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and places of identifiers and revealing terms."""
+    found = find_personal_data(documents(spark, data_dir))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long")
+              .alias(f"n_{KINDS[k]}") for k in range(4)]
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occur earlier."""
     return delete_repeated_runs(documents(spark, data_dir)).select(
