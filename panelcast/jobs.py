@@ -248,10 +248,10 @@ def usable_regressors_by_shop(spark, data_dir):
 
 def correlation_importance_by_category(spark, data_dir):
     """Per category, covariates ranked by |r| with sales; each category's table is written."""
-    imp = prepare.correlation_importance(current(spark, data_dir))
-    out = run_dir(spark, "correlation_importance")
-    write_per_key(imp, f"{out}/by_category", [CATEGORY], ["rank"])
-    return imp
+    out = f"{run_dir(spark, 'correlation_importance')}/by_category"
+    write_per_key(prepare.correlation_importance(current(spark, data_dir)), out, [CATEGORY],
+                  ["rank"])
+    return spark.read.parquet(out)
 
 
 def approx_quartiles_by_category(spark, data_dir):
@@ -421,34 +421,30 @@ def future_regressor_means(spark, data_dir):
 
 # --- streaming ----------------------------------------------------------------------------
 
-def _stream_feed(spark, data_dir, name):
-    """Run the feed stream over the data folder to its end; returns its output folder."""
+def _streamed_panel(spark, data_dir, name):
+    """Run the feed stream over the data folder to its end; returns the panel it keeps."""
     from panelcast.streaming import deliveries
     out = run_dir(spark, name)
-    for q in deliveries.run_feed_stream(spark, data_dir.rstrip("/"), out,
-                                        path_glob="restaurant_sales*.parquet"):
+    # A pattern in the path finds a single file as well as a folder of part files.
+    pattern = f"{data_dir.rstrip('/')}/restaurant_sales*.parquet"
+    for q in deliveries.run_feed_stream(spark, pattern, out):
         q.awaitTermination()
-    return out
+    return deliveries.current_panel(spark, out)
 
 
 def stream_latest_deliveries(spark, data_dir):
     """Consume the feed as a stream into the current panel table; return that table."""
-    from panelcast.streaming import deliveries
-    return deliveries.current_panel(spark, _stream_feed(spark, data_dir, "stream_panel"))
+    return _streamed_panel(spark, data_dir, "stream_panel")
 
 
 def stream_monthly_sales_by_shop(spark, data_dir):
-    """Monthly totals per dealer kept by the feed stream."""
-    from panelcast.streaming import deliveries
-    out = _stream_feed(spark, data_dir, "stream_totals")
-    return deliveries.monthly_totals(spark, out, SHOP)
+    """Monthly totals per dealer of the panel kept by the feed stream."""
+    return series.monthly_totals(_streamed_panel(spark, data_dir, "stream_totals"), SHOP)
 
 
 def stream_monthly_sales_by_category(spark, data_dir):
-    """Monthly totals per category kept by the feed stream."""
-    from panelcast.streaming import deliveries
-    out = _stream_feed(spark, data_dir, "stream_totals")
-    return deliveries.monthly_totals(spark, out, CATEGORY)
+    """Monthly totals per category of the panel kept by the feed stream."""
+    return series.monthly_totals(_streamed_panel(spark, data_dir, "stream_totals"), CATEGORY)
 
 
 # --- whole runs ---------------------------------------------------------------------------

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import nan_to_null, safe_corr
-from panelcast.operators.levels import distinct_levels
 from panelcast.operators.quantiles import exact_quantiles, global_rank
 
 TARGET = "target_amount"
@@ -128,24 +127,17 @@ def mean_by(df: DataFrame, dimension: str, target: str = TARGET, ranked: bool =
 
 
 def month_category_pivot(df: DataFrame, month: str = "MONTH", category: str = "CATEGORY",
-                         target: str = TARGET, levels: Sequence[str] | None = None
-                         ) -> DataFrame:
+                         target: str = TARGET) -> DataFrame:
     """The full month by category grid of mean sales, as long cells (NULL for empty cells).
 
-    A pivot over the (bounded) category levels gives every month a cell per category;
-    the wide row is turned back into cells with one generator.
+    The grid is the distinct months times the distinct categories, with the means joined to it,
+    so any number of categories fits.
     """
-    cats = list(levels) if levels is not None else distinct_levels(df, category)
-    if not cats:
-        return df.select(F.col(month), F.col(category),
-                         F.lit(None).cast("double").alias("mean_sales")).limit(0)
-    wide = (df.filter(F.col(month).isNotNull())
-            .groupBy(month).pivot(category, cats)
-            .agg(F.avg(nan_to_null(F.col(target)))))
-    renamed = wide.toDF(month, *[f"_c{i}" for i in range(len(cats))])
-    cells = F.array(*[F.struct(F.lit(c).alias(category), F.col(f"_c{i}").alias("mean_sales"))
-                      for i, c in enumerate(cats)])
-    return renamed.select(month, F.inline(cells))
+    def values(column: str) -> DataFrame:
+        return df.select(column).filter(F.col(column).isNotNull()).distinct()
+
+    means = df.groupBy(month, category).agg(F.avg(nan_to_null(F.col(target))).alias("mean_sales"))
+    return values(month).crossJoin(values(category)).join(means, [month, category], "left")
 
 
 def seasonal_strength(df: DataFrame, category: str = "CATEGORY", month: str = "MONTH",

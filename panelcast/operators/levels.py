@@ -1,27 +1,16 @@
-"""Bounded discovery of categorical levels (for one-hot columns and pivots)."""
+"""Discovery of categorical levels that a model needs by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_LEVELS = 1000
 
-
-class TooManyLevelsError(ValueError):
-    """A column has more distinct values than a one-hot encoding or pivot may widen to."""
-
-
-def distinct_levels(df: DataFrame, column: str, max_levels: int = DEFAULT_MAX_LEVELS
-                    ) -> list:
+def distinct_levels(df: DataFrame, column: str) -> list:
     """Sorted distinct non-NULL values of ``column`` (code-point order for text).
 
-    Only ``max_levels + 1`` values ever reach the driver; more than ``max_levels`` raises,
-    because the caller would build one column per level.
+    For columns whose values name the regressors of a model, such as cities and cuisines; a
+    table of levels (see ``prepare.level_table``) serves everything else.
     """
-    rows = (df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
-            .orderBy("v").limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise TooManyLevelsError(
-            f"{column} has more than {max_levels} levels; pass the levels explicitly")
-    return [r[0] for r in rows]
+    rows = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
+    return [r[0] for r in rows.orderBy("v").collect()]

@@ -1,206 +1,75 @@
-"""Keep the current panel and monthly totals current from the sales feed read as a stream.
+"""Keep the current panel up to date from the sales feed read as a stream.
 
-One stateful operator keyed by restaurant remembers the latest delivery of each of its
-months. It emits a change only when a strictly later delivery arrives, together
-with the values it replaces, so:
-
-* the panel sink appends the new current rows (a late or repeated row changes nothing);
-* the totals sinks add the new amount and retract the replaced one, so a re-delivery
-  replaces its earlier amount instead of adding to it.
-
-Each micro-batch writes into its own ``batch_id=N`` folder, overwriting it, so a batch that
-is replayed after a failure rewrites the same rows; with the state and offsets in the
-checkpoint, a stopped and restarted stream neither loses nor double-counts anything. The
-tables are read back as views: the latest change per key, and the sum of all deltas.
+Every micro-batch is merged into the panel table: of the kept rows and the new ones, the latest
+delivery of each restaurant-month stays. A merge writes a new version of the table, numbered by
+its batch, from the version before it, so a batch that is replayed after a failure rewrites the
+same version, and a late, repeated or re-delivered row never counts twice. All of it is native
+Spark, so values keep their exact types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from panelcast.session import ship_with_tasks
-from panelcast.sources.feed import (PANEL_COLUMNS, PANEL_KEY, PANEL_SCHEMA, clean_values,
-                                    quarantine_rows, valid_month)
-
-ship_with_tasks(clean_values)
-
-_PREVIOUS = T.StructType([
-    T.StructField("prev_exists", T.BooleanType()),
-    T.StructField("prev_amount", T.DoubleType()),
-    T.StructField("prev_dealer", T.LongType()),
-    T.StructField("prev_category", T.StringType()),
-])
-
-CHANGE_SCHEMA = T.StructType(list(PANEL_SCHEMA.fields) + list(_PREVIOUS.fields))
-
-# State per restaurant: for every month it has delivered, the current delivery's time,
-# amount, dealer and category (parallel arrays; month as YEAR * 12 + MONTH - 1).
-_STATE = T.StructType([
-    T.StructField("month", T.ArrayType(T.IntegerType())),
-    T.StructField("loaded_at", T.ArrayType(T.TimestampNTZType())),
-    T.StructField("amount", T.ArrayType(T.DoubleType())),
-    T.StructField("dealer", T.ArrayType(T.LongType())),
-    T.StructField("category", T.ArrayType(T.StringType())),
-])
-
-
-def _latest_change(key, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """One restaurant's deliveries of a batch against its state: emit strictly newer rows."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    rows = rows.reset_index(drop=True)
-    month = (rows["YEAR"].astype("int64") * 12 + rows["MONTH"].astype("int64") - 1)
-    rows["_m"] = month
-    latest = rows.loc[rows.groupby("_m")["loaded_at"].idxmax()]
-    known = {}
-    if state.exists:
-        m, ts, amount, dealer, category = state.get
-        known = {int(k): (t, a, d, c) for k, t, a, d, c in zip(m, ts, amount, dealer, category)}
-    changed = []
-    prev = []
-    for i, (mm, at) in enumerate(zip(latest["_m"].tolist(), latest["loaded_at"].tolist())):
-        old = known.get(mm)
-        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(at):
-            continue
-        changed.append(i)
-        prev.append((True,) + tuple(old[1:]) if old is not None else (False, None, None, None))
-        r = latest.iloc[i]
-        known[mm] = (at, r["target_amount"], r["sakaya_dealer_cd"], r["CUISINE_CAT_1"])
-    if not changed:
-        return
-    months = sorted(known)
-    state.update(([int(k) for k in months], [known[k][0] for k in months],
-                  [_none(known[k][1]) for k in months], [_none(known[k][2]) for k in months],
-                  [_none(known[k][3]) for k in months]))
-    out = latest.iloc[changed].drop(columns="_m").reset_index(drop=True)
-    for j, field in enumerate(_PREVIOUS.fieldNames()):
-        out[field] = pd.Series([_none(p[j]) for p in prev], dtype=object)
-    yield out
-
-
-def _none(v):
-    """pandas missing values as None (for state and Arrow)."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
-def latest_changes(stream: DataFrame) -> DataFrame:
-    """Streaming changes of the current panel: a row per strictly newer delivery.
-
-    State is keyed by restaurant, so one Python call handles all months a restaurant
-    delivers in a micro-batch; a restaurant's state is at most one entry per month.
-    """
-    valid = clean_values(stream.filter(valid_month())).select(*PANEL_COLUMNS)
-    return valid.groupBy("RN").applyInPandasWithState(
-        _latest_change, CHANGE_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.sources.feed import PANEL_COLUMNS, PANEL_SCHEMA, current_rows, quarantine_rows
 
 
-def total_deltas(changes: DataFrame, key: str) -> DataFrame:
-    """Per (key, ds): the amount and row-count change that a batch of changes makes."""
-    ds = F.make_date("YEAR", "MONTH", F.lit(1))
-    prev_key = {"sakaya_dealer_cd": "prev_dealer", "CUISINE_CAT_1": "prev_category"}[key]
-    added = changes.filter(F.col(key).isNotNull()).select(
-        F.col(key), ds.alias("ds"), F.coalesce("target_amount", F.lit(0.0)).alias("dy"),
-        F.lit(1).cast("long").alias("dn"))
-    removed = changes.filter(F.col("prev_exists") & F.col(prev_key).isNotNull()).select(
-        F.col(prev_key).alias(key), ds.alias("ds"),
-        (-F.coalesce("prev_amount", F.lit(0.0))).alias("dy"), F.lit(-1).cast("long").alias("dn"))
-    return (added.unionByName(removed).groupBy(key, "ds")
-            .agg(F.sum("dy").alias("dy"), F.sum("dn").alias("dn")))
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written versions under ``path``, in order."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = store.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS"))
+    return sorted(int(x.getPath().getParent().getName().split("=")[1]) for x in done or [])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def current_panel(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The panel table that the stream keeps: the latest delivery of each restaurant-month.
+
+    With ``before``, the version that preceded that batch. Without any version, no rows.
+    """
+    path = f"{out_dir}/panel"
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], PANEL_SCHEMA)
+    return spark.read.schema(PANEL_SCHEMA).parquet(f"{path}/version={versions[-1]}")
 
 
 def run_feed_stream(spark: SparkSession, source: str, out_dir: str,
-                    totals_keys: Sequence[str] = ("sakaya_dealer_cd", "CUISINE_CAT_1"),
-                    files_per_batch: int = 1, path_glob: str | None = None,
-                    available_now: bool = True):
+                    files_per_batch: int | None = None, available_now: bool = True) -> list:
     """Start (or resume) the feed stream; returns the started queries.
 
-    ``out_dir`` holds the checkpoints and the tables ``panel_changes``, ``quarantine`` and
-    ``totals_<key>``; restarting with the same ``out_dir`` resumes where it stopped.
+    ``source`` is a path or pattern; if nothing matches it, this fails at once. ``out_dir``
+    holds the checkpoints, the versions of the panel and the quarantine; restarting with the
+    same ``out_dir`` resumes where it stopped. A micro-batch takes all files that have arrived
+    unless ``files_per_batch`` limits it; each merge rewrites the panel, so few large batches
+    are cheaper than many small ones.
     """
-    reader = spark.readStream.schema(PANEL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
+    spark.read.schema(PANEL_SCHEMA).parquet(source)
+    reader = spark.readStream.schema(PANEL_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(source)
-    queries = []
-
-    def sink(name: str):
-        return lambda df, batch_id: _write_batch(df, f"{out_dir}/{name}", batch_id)
 
-    def start(df: DataFrame, name: str, fn):
-        w = df.writeStream.foreachBatch(fn).option("checkpointLocation",
-                                                   f"{out_dir}/_checkpoints/{name}")
-        w = w.trigger(availableNow=True) if available_now else w
-        queries.append(w.queryName(f"{name}_{abs(hash(out_dir)) % 10 ** 8}").start())
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        kept = current_panel(batch.sparkSession, out_dir, before=batch_id)
+        merged = current_rows(kept.unionByName(batch.select(*PANEL_COLUMNS)))
+        merged.write.mode("overwrite").parquet(f"{out_dir}/panel/version={batch_id}")
 
-    start(quarantine_rows(raw), "quarantine", sink("quarantine"))
-    changes = latest_changes(raw)
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
-    def fan_out(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            _write_batch(df.select(*PANEL_COLUMNS), f"{out_dir}/panel_changes", batch_id)
-            for key in totals_keys:
-                _write_batch(total_deltas(df, key), f"{out_dir}/totals_{key}", batch_id)
-        finally:
-            df.unpersist()
-
-    start(changes, "changes", fan_out)
+    queries = []
+    for name, rows, sink in (("panel", raw, merge),
+                             ("quarantine", quarantine_rows(raw), set_aside)):
+        writer = rows.writeStream.foreachBatch(sink).option(
+            "checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start())
     return queries
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The panel table kept by the stream: the latest change of each restaurant-month."""
-    schema = T.StructType(list(PANEL_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    changes = _read_batches(spark, f"{out_dir}/panel_changes", schema)
-    w = Window.partitionBy(*PANEL_KEY).orderBy(F.col("batch_id").desc(),
-                                               F.col("loaded_at").desc())
-    return (changes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select(*PANEL_COLUMNS))
-
-
-def monthly_totals(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    """Monthly totals kept by the stream: all deltas summed; months with no rows dropped."""
-    key_type = PANEL_SCHEMA[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("ds", T.DateType()),
-                           T.StructField("dy", T.DoubleType()), T.StructField("dn", T.LongType()),
-                           T.StructField("batch_id", T.LongType())])
-    deltas = _read_batches(spark, f"{out_dir}/totals_{key}", schema)
-    return (deltas.groupBy(key, "ds").agg(F.sum("dy").alias("y"), F.sum("dn").alias("n_rows"))
-            .filter(F.col("n_rows") > 0))
-
-
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rejected rows the stream has written, with their reasons."""
-    schema = T.StructType([T.StructField("RN", T.LongType()), T.StructField("YEAR", T.IntegerType()),
-                           T.StructField("MONTH", T.IntegerType()),
-                           T.StructField("loaded_at", T.TimestampNTZType()),
-                           T.StructField("reason", T.StringType()),
-                           T.StructField("batch_id", T.LongType())])
-    return _read_batches(spark, f"{out_dir}/quarantine", schema).drop("batch_id")
+    """The rejected rows that the stream has written, with their reasons."""
+    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")

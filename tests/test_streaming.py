@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from panelcast import jobs
 from panelcast.operators import series
 from panelcast.sources import feed
 from panelcast.streaming import deliveries
@@ -44,9 +47,30 @@ def test_stream_with_restarts_equals_batch(spark, data_root):
     assert ok, why
     for key in ("sakaya_dealer_cd", "CUISINE_CAT_1"):
         expect = series.monthly_totals(current, key).select(key, "ds", "y", "n_rows")
-        got = deliveries.monthly_totals(spark, out, key).select(key, "ds", "y", "n_rows")
+        got = series.monthly_totals(deliveries.current_panel(spark, out), key).select(key, "ds", "y", "n_rows")
         ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expect.collect()])
         assert ok, f"{key}: {why}"
     q = deliveries.quarantine(spark, out)
     assert q.count() == feed.quarantine_rows(raw).count() * 1 + \
         feed.quarantine_rows(spark.read.parquet(f"{src}/part0")).count()
+
+
+def test_part_files_and_large_ids(spark):
+    """A table stored as part files streams whole, and ids above 2^53 stay exact."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    big = 9007199254740993
+    rows = spark.range(40).select(
+        *[(F.when(F.col("id") % 3 > 0, F.lit(big) + F.col("id")) if f.name == "sakaya_dealer_cd"
+           else F.col("id") + big if f.name == "RN"
+           else F.lit(2020) if f.name == "YEAR" else F.lit(5) if f.name == "MONTH"
+           else F.lit("2020-06-01 00:00:00") if f.name == "loaded_at"
+           else F.lit(None)).cast(f.dataType).alias(f.name) for f in feed.PANEL_SCHEMA])
+    rows.repartition(3).write.parquet(f"{src}/restaurant_sales.parquet")
+    got = jobs.stream_latest_deliveries(spark, src)
+    ids = {(r["RN"], r["sakaya_dealer_cd"]) for r in got.collect()}
+    assert ids == {(r["RN"], r["sakaya_dealer_cd"]) for r in rows.collect()} and len(ids) == 40
+
+
+def test_missing_source_fails(spark):
+    with pytest.raises(AnalysisException):
+        deliveries.run_feed_stream(spark, "/tmp/no-such-feed*.parquet", "/tmp/unused")
