@@ -9,7 +9,7 @@ neighbouring windows that chose it; its context is the text that those windows c
    by one, a single time for each distinct context.
 3. Repeated windows are merged into maximal spans.
 
-Texts are never shuffled, only hashes and positions. Contexts that recur within a batch are
+Step 2 brings open anchors and texts together; the rest moves hashes and positions only. Contexts that recur within a batch are
 settled there, so a passage of a third of all documents sends one row per batch, not one per
 document.
 """
@@ -51,8 +51,8 @@ def _values(unit: Unit, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
 
 
 def _anchors(values: np.ndarray, first: np.ndarray, length: int, k: int) -> dict | None:
-    """The anchors of a chunk's texts: text number, first window, number of windows, hash of
-    the k-gram and hash of the context."""
+    """The anchors of a chunk's texts: text number, first window, number of windows (under 64),
+    hash of the k-gram and hash of the context."""
     if len(values) < length:
         return None
     run, at = Stretches(values), np.arange(len(values) - k + 1)
@@ -99,21 +99,15 @@ def _seed(unit: Unit, length: int, earlier: bool) -> Callable:
             if not found:
                 continue
             a = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
-            settled, _ = _repeats(a["context"], a["id"], earlier)
-            if not earlier:  # one bearer still has to show the context to the other batches
-                settled &= ~_repeats(a["context"], a["id"], earlier)[1]
+            known, bearer = _repeats(a["context"], a["id"], earlier)
+            # Of contexts that recur anywhere, one bearer still has to meet the other batches.
+            settled = known if earlier else known & ~bearer
             # What is settled needs no meeting place and is spread evenly.
-            a["key"][settled] = mix(a["context"][settled] + a["start"][settled].astype(np.uint64)
-                                    + a["id"][settled].view(np.uint64))
-            more = np.zeros(len(settled), bool)
-            if not earlier:
-                twice = np.isin(a["context"], a["context"][settled])
-                more = twice & ~settled
+            a["key"][settled] = mix(a["context"][settled] + a["start"][settled].astype(np.uint64))
+            place = a["start"] << 8 | a["windows"] << 2 | known << 1 | settled
             yield pa.RecordBatch.from_arrays(
-                [as_long(a["key"]), as_long(a["context"]), pa.array(a["id"]),
-                 pa.array(a["start"].astype(np.int32)), pa.array(a["windows"].astype(np.int16)),
-                 pa.array((settled | 2 * more).astype(np.int8))],
-                names=["key", "context", "doc_id", "start", "windows", "known"])
+                [as_long(a["key"]), as_long(a["context"]), pa.array(a["id"]), pa.array(place)],
+                names=["key", "context", "doc_id", "place"])
 
     return seed
 
@@ -128,9 +122,9 @@ def _meet(earlier: bool) -> Callable:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (rows := _all(batches)):
             return
-        known = rows["known"].to_numpy()
-        repeated, is_open = known > 0, np.zeros(len(known), bool)
-        live = np.flatnonzero(known != 1)
+        place = rows["place"].to_numpy()
+        repeated, is_open = place & 2 > 0, np.zeros(len(place), bool)
+        live = np.flatnonzero(place & 1 == 0)
         context, key = rows["context"].to_numpy()[live], rows["key"].to_numpy()[live]
         again, bearer = _repeats(context, rows["doc_id"].to_numpy()[live], earlier)
         repeated[live] |= again
@@ -141,12 +135,15 @@ def _meet(earlier: bool) -> Callable:
         several = np.bincount(group, other)[group] > 0 if len(group) else other[:0]
         is_open[live[order]] = several
         is_open[live] &= bearer
-        for i in range(0, len(known), 100_000):
+        keys, ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        for i in range(0, len(place), 100_000):
             part = np.flatnonzero((repeated | is_open)[i:i + 100_000]) + i
-            out = rows.select(["key", "doc_id", "start", "windows"]).take(pa.array(part))
-            out = out.append_column("repeated", pa.array(repeated[part]))
-            yield from out.append_column("open", pa.array(is_open[part])).combine_chunks(
-                ).to_batches()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[part]), pa.array(ids[part]),
+                 pa.array((place[part] >> 8).astype(np.int32)),
+                 pa.array((place[part] >> 2 & 63).astype(np.int16)),
+                 pa.array(repeated[part]), pa.array(is_open[part])],
+                names=["key", "doc_id", "start", "windows", "repeated", "open"])
 
     return meet
 
@@ -231,14 +228,14 @@ def repeated_spans(docs: DataFrame, unit: Unit, length: int, earlier: bool) -> D
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
     anchors = texts.mapInArrow(_seed(unit, length, earlier), (
-        "key long, context long, doc_id long, start int, windows short, known byte"))
+        "key long, context long, doc_id long, place long"))
     met = written(anchors.repartition("key").mapInArrow(_meet(earlier), (
         "key long, doc_id long, start int, windows short, repeated boolean, open boolean")),
         "passage_anchors")
 
     undecided = met.filter("open").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "start", "windows")).alias("anchors"))
-    windows = (attach(texts, undecided, "open_anchors").filter("anchors IS NOT NULL")
+    windows = (texts.join(undecided, "doc_id")
                .mapInArrow(_extend(unit, length),
                            "key long, doc_id long, start int, hashes binary"))
     ends = windows.repartition("key").mapInArrow(
