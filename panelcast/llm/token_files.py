@@ -27,8 +27,8 @@ SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 1000, 1 << 16
 #: Frames are gathered into a blob of about this many bytes.
 BLOB_BYTES = 4 << 20
 
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED_PIECES = 400_000
+#: Distinct pieces of text whose ids a Python worker remembers.
+REMEMBERED_PIECES = 1_000_000
 
 #: A space between white space, or a special token: the text can't be cut at every space.
 _UNCUTTABLE = r"[\s\v\x{85}\p{Z}] ([\s\v\x{85}\p{Z}]|$)|<\|endoftext\|>"
@@ -47,16 +47,16 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _pieces(self, pieces: list[str]) -> list[np.ndarray]:
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, np.uint32)
+                self.known[p] = np.array(e.ids, np.uint32).tobytes()
         return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -72,18 +72,33 @@ class Encoder:
         coded = pc.binary_join_element_wise(
             pc.if_else(pa.array(first), empty, space), flat, empty).dictionary_encode()
         ids = self._pieces(coded.dictionary.to_pylist())
-        length = np.array([len(x) for x in ids])
+        length = np.array([len(x) for x in ids]) // 4
         start = np.cumsum(length) - length
         code = coded.indices.to_numpy()
         after = np.cumsum(length[code])
         at = np.repeat(start[code] - after + length[code], length[code]) + np.arange(after[-1])
-        out = np.split(np.concatenate(ids)[at], after[ends[1:-1] - 1])
+        out = np.split(np.frombuffer(b"".join(ids), np.uint32)[at], after[ends[1:-1] - 1])
         for i in np.flatnonzero(whole):
             e = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False)
             out[i] = np.array(e.ids, np.uint32)
         return out
 
 
+def _encoder(definition: str) -> Encoder:
+    """This Python worker's encoder for a tokenizer.
+
+    It hangs on the tokenizers module, which stays loaded from task to task, unlike code that
+    is sent with a task; so the pieces seen by one task serve the next.
+    """
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("_panelcast_encoders", {})
+    if definition not in encoders:
+        encoders.clear()
+        encoders[definition] = Encoder(definition)
+    return encoders[definition]
+
+
 def _train_dictionary(samples: list[bytes]) -> bytes:
     import zstandard
 
@@ -107,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         return [x.astype("<u4").tobytes() + end for x in encoder.encode(texts)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         samples = [x for b in batches if b.num_rows for x in serialised(encoder, b["text"])]
         made = _train_dictionary(samples)
         yield pa.RecordBatch.from_pydict(
@@ -122,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         blob = TaskContext.get().partitionId() << 32
         ids, frames, counts, held = [], [], [], 0
@@ -136,8 +151,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 names=["blob", "dictionary", "doc_ids", "offsets", "n_tokens", "frames"])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                part = batch.slice(i, 2000)
+            for i in range(0, batch.num_rows, 4000):
+                part = batch.slice(i, 4000)
                 for doc_id, raw in zip(part["doc_id"].to_pylist(),
                                        serialised(encoder, part["text"])):
                     ids.append(doc_id)
