@@ -115,11 +115,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = same if hits is None else hits.union(same)
 
     by_doc = (hits.distinct().join(items, "item").groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_words", "ids", "shift")).alias("_hits")))
+        F.collect_list(F.struct("item_words", "ids", "shift")).alias("__item_hits")))
 
     def result(w: Column) -> Column:
         return F.struct(F.size(w).cast("long").alias("n_words"),
-                        F.when(F.col("_hits").isNotNull(), leaks(w, F.col("_hits"))).otherwise(
+                        F.when(F.col("__item_hits").isNotNull(), leaks(w, F.col("__item_hits"))).otherwise(
                             F.array()).alias("leaks"))
 
     covered = F.array_distinct(F.flatten(F.transform(
@@ -130,4 +130,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .withColumn("_r", bind(lower_words(F.col("text")), result))
             .withColumns({"n_words": F.col("_r.n_words"), "n_hit": F.size(covered).cast("long"),
                           "items": ids, "contaminated": F.size("_r.leaks") > 0})
-            .drop("_r", "_hits"))
+            .drop("_r", "__item_hits"))
