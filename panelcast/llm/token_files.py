@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 1000, 1 << 16
 BLOB_BYTES = 4 << 20
 
 #: Distinct pieces of text whose ids a Python worker remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 
 #: A space between white space, or a special token: the text can't be cut at every space.
 _UNCUTTABLE = r"[\s\v\x{85}\p{Z}] ([\s\v\x{85}\p{Z}]|$)|<\|endoftext\|>"
@@ -151,8 +151,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 names=["blob", "dictionary", "doc_ids", "offsets", "n_tokens", "frames"])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 4000):
-                part = batch.slice(i, 4000)
+            for i in range(0, batch.num_rows, 1500):
+                part = batch.slice(i, 1500)
                 for doc_id, raw in zip(part["doc_id"].to_pylist(),
                                        serialised(encoder, part["text"])):
                     ids.append(doc_id)
