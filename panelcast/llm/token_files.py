@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +27,18 @@ SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 1000, 1 << 16
 #: Frames are gathered into a blob of about this many bytes.
 BLOB_BYTES = 4 << 20
 
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED_PIECES = 300_000
+#: Distinct pieces of text whose ids a Python worker remembers, at about 50 bytes each.
+REMEMBERED_PIECES = 1_000_000
+
+#: Pieces of text that are encoded as one string.
+JOINED_PIECES = 1000
 
 #: A space between white space, or a special token: the text can't be cut at every space.
 _UNCUTTABLE = r"[\s\v\x{85}\p{Z}] ([\s\v\x{85}\p{Z}]|$)|<\|endoftext\|>"
 
+#: A piece that starts with its only outer white space, so its neighbours can't change its ids.
+_JOINABLE = r"(?s)^ [^\s\v\x{85}\p{Z}](.*[^\s\v\x{85}\p{Z}])?$"
+
 
 class Encoder:
     """Encode texts with a byte-level BPE tokenizer, each distinct piece of text once.
@@ -47,17 +53,56 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, np.uint32).tobytes()
-        return [self.known[p] for p in pieces]
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # one character stands for one byte
+            self.bytes[i] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, np.uint32)
+        self.start = self.length = np.zeros(0, np.int64)
+
+    def _encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32)
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces and remember their ids.
+
+        Most are encoded many at a time; the tokens' lengths tell where each piece ends.
+        """
+        joinable = pc.match_substring_regex(pieces, _JOINABLE)
+        many, single = pieces.filter(joinable), pieces.filter(pc.invert(joinable))
+        ends = np.cumsum(pc.binary_length(many).to_numpy())
+        texts = many.to_pylist()
+        joined = self._encode_all(["".join(texts[i:i + JOINED_PIECES])
+                                   for i in range(0, len(texts), JOINED_PIECES)])
+        alone = self._encode_all(single.to_pylist())
+        if joined:
+            ends = np.searchsorted(np.cumsum(self.bytes[np.concatenate(joined)]), ends) + 1
+        length = np.r_[np.diff(ends, prepend=0), np.array([len(x) for x in alone], np.int64)]
+        self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
+        self.length = np.r_[self.length, length]
+        self.ids = np.concatenate([self.ids, *joined, *alone])
+        self.known = pa.concat_arrays([self.known, many, single])
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``pieces`` stands among those remembered."""
+        place = pc.index_in(pieces, self.known)
+        if len(self.known) + place.null_count > REMEMBERED_PIECES:
+            self._forget()
+            place = pc.index_in(pieces, self.known)
+        if not place.null_count:
+            return place.to_numpy()
+        before, missing = len(self.known), place.is_null()
+        new = pieces.filter(missing)
+        self._learn(new)
+        place = place.fill_null(0).to_numpy().copy()
+        place[missing.to_numpy(zero_copy_only=False)] = before + pc.index_in(
+            new, self.known[before:]).to_numpy()
+        return place
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; none for NULL."""
@@ -71,19 +116,29 @@ class Encoder:
         empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
         coded = pc.binary_join_element_wise(
             pc.if_else(pa.array(first), empty, space), flat, empty).dictionary_encode()
-        ids = self._pieces(coded.dictionary.to_pylist())
-        length = np.array([len(x) for x in ids]) // 4
-        start = np.cumsum(length) - length
-        code = coded.indices.to_numpy()
+        code = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        start, length = self.start, self.length
         after = np.cumsum(length[code])
         at = np.repeat(start[code] - after + length[code], length[code]) + np.arange(after[-1])
-        out = np.split(np.frombuffer(b"".join(ids), np.uint32)[at], after[ends[1:-1] - 1])
+        out = np.split(self.ids[at], after[ends[1:-1] - 1])
         for i in np.flatnonzero(whole):
             e = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False)
             out[i] = np.array(e.ids, np.uint32)
         return out
 
 
+def _encoder(shared: Broadcast) -> Encoder:
+    """The encoder of this Python worker.
+
+    Spark keeps a broadcast value in a worker for as long as its tasks use it. The encoder is
+    put beside the tokenizer's definition there, so what one task learned serves the next.
+    """
+    kept = shared.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["definition"])
+    return kept["encoder"]
+
+
 def _train_dictionary(samples: list[bytes]) -> bytes:
     import zstandard
 
@@ -100,14 +155,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     each other. ``path`` must not exist yet.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": f.read()})
 
     def serialised(encoder: Encoder, texts: pa.Array) -> list[bytes]:
         end = np.uint32(end_id).tobytes()
         return [x.astype("<u4").tobytes() + end for x in encoder.encode(texts)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared)
         samples = [x for b in batches if b.num_rows for x in serialised(encoder, b["text"])]
         made = _train_dictionary(samples)
         yield pa.RecordBatch.from_pydict(
@@ -122,7 +177,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared)
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         blob = TaskContext.get().partitionId() << 32
         ids, frames, counts, held = [], [], [], 0
