@@ -70,13 +70,20 @@ def read_sales_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     CSV is read with every column as text and cast by name, because an explicit CSV
     schema would bind by position. Spark reads an empty field as NULL, quoted or not, which
     no job distinguishes from empty text; ``null_tokens`` (say ``("NA", "N/A")``) adds
-    texts that mean NULL.
+    texts that mean NULL. Whole numbers may be written as ``166.0``, as tools do that keep a
+    column with gaps as floats; ``166.5`` in such a column is an error. A CSV file without
+    ``loaded_at`` holds one delivery, so the column is NULL.
     """
     if fmt == "csv":
         raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
         for token in null_tokens:
             raw = raw.replace(token, None)
-        return bind_by_name(raw)
+        if DELIVERY_TIME[0] not in raw.columns:
+            raw = raw.withColumn(DELIVERY_TIME[0], F.lit(None))
+        whole = [n for n, dtype in REQUIRED_COLUMNS if dtype in ("int", "bigint")
+                 and n in raw.columns]
+        return bind_by_name(raw.withColumns(
+            {n: F.regexp_replace(n, r"\.0*$", "") for n in whole}))
     return bind_by_name(spark.read.format(fmt).load(path))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # CSV output keeps text exactly (no trimming: a trailing space makes another key), doubles
 # quotes inside text, and keeps timestamp microseconds (the default stops at milliseconds).
@@ -13,8 +15,17 @@ CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def _nested_as_json(df: DataFrame) -> DataFrame:
+    """Structs, arrays and maps as JSON text, since a CSV field holds one plain value."""
+    nested = [f.name for f in df.schema if isinstance(
+        f.dataType, (T.StructType, T.ArrayType, T.MapType))]
+    return df.withColumns({name: F.to_json(F.col(f"`{name}`")) for name in nested})
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one table, replacing what was there (CSV gets a header)."""
+    """Write one table, replacing what was there (CSV gets a header, and nested columns as JSON)."""
+    if fmt == "csv":
+        df = _nested_as_json(df)
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE)
@@ -31,6 +42,8 @@ def write_per_key(df: DataFrame, path: str, keys: Sequence[str], order: Sequence
     number of keys. ``layout="folders"`` writes one folder per key value (``key=value``),
     for a handful of keys or for CSV exports meant to be opened one key at a time.
     """
+    if fmt == "csv":
+        df = _nested_as_json(df)
     if layout == "clustered":
         out = df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order)
         writer = out.write.mode("overwrite")
