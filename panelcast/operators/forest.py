@@ -202,7 +202,7 @@ def fit_forests(features: DataFrame, best: DataFrame, keys: Sequence[str], horiz
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         try:
             return fit_one(pdf)
-        except (ValueError, ArithmeticError, IndexError) as exc:
+        except Exception as exc:  # one key must not end the run; its row says why it failed
             row = {k: pdf[k].iloc[0] for k in keys}
             row["status"] = f"failed: {exc}"
             return pd.DataFrame({c: pd.Series([row.get(c)], dtype=object)
