@@ -9,14 +9,14 @@ from panelcast.llm.common import attach, documents, written
 from panelcast.llm.decontaminate import find_contamination
 from panelcast.llm.mixing import mix_sources, take_copies
 from panelcast.llm.near_duplicates import near_duplicate_groups
-from panelcast.llm.quality import judge_quality, trusted_ids
+from panelcast.llm.quality import judge_quality, labelled
 from panelcast.llm.queries import encoded, word_count
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    trusted = trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, trusted).filter("kept").select(docs.columns)
+    labels = labelled(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return judge_quality(docs, **labels).filter("kept").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.passages import BYTES, WORDS, remove_repeated_passages
 from panelcast.llm.personal_data import KINDS, find_personal_data, listed
-from panelcast.llm.quality import judge_quality, trusted_ids
+from panelcast.llm.quality import judge_quality, labelled
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.session import run_dir
 
@@ -85,8 +85,8 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
-    trusted = trusted_ids(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return judge_quality(documents(spark, data_dir), trusted).select(
+    labels = labelled(spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judge_quality(documents(spark, data_dir), **labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "llr")
 
