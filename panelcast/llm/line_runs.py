@@ -1,22 +1,28 @@
 """Line dedup: delete later copies of runs of lines, found with a suffix array over lines.
 
-Every line gets a rank (its place among all distinct lines), and prefix doubling turns the
-ranks of two neighbouring prefixes into the rank of their concatenation. Equal ranks are the
-intervals of the suffix array whose suffixes share that many lines. Suffixes whose prefix is
-already unique are discarded after each round. A longest repeated run is the union of its
-overlapping prefixes of the minimum length, so doubling stops there.
+Every line gets a rank (its place among all distinct lines), and the ranks of two neighbouring
+prefixes give the rank of the prefix that is one line longer. Equal ranks are the intervals of
+the suffix array whose suffixes share that many lines. Suffixes whose prefix is already unique
+are discarded after each round. A longest repeated run is the union of its overlapping prefixes
+of the minimum length, so the rounds stop there. Shorter runs count if they hold enough words;
+each round has just the runs of its length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import attach, bind, written
+from panelcast.llm.common import attach, bind, words, written
 
 #: Shortest run of consecutive lines whose later copies are deleted.
 MIN_LINES = 3
 
+#: Shorter runs are deleted as well if they hold at least this many words.
+MIN_WORDS = 50
+
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Replace ``keys`` by one rank in their order, keep only ranks that at least two suffixes
@@ -30,26 +36,38 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
              .filter("_n > 1").orderBy(*keys)
              .select(*keys, "first", F.monotonically_increasing_id().alias("_rank")))
     joined = suffixes.drop("first").join(written(ranks, "line_ranks"), keys)
-    return written(joined.select("doc", "at", F.col("_rank").alias("rank"), "first"),
-                   "line_suffixes")
+    return written(joined.select("doc", "at", "own_words", "n_words", F.col("_rank").alias("rank"),
+                                 "first"), "line_suffixes")
 
 
-def repeated_prefixes(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Suffixes (``doc``, ``at``) whose first ``min_lines`` lines occur at least twice, with
-    their rank and the first such suffix. ``lines`` has ``doc``, ``at`` and ``line``."""
-    ranks = _ranked(lines.select("doc", "at", F.xxhash64("line").alias("rank")), ["rank"])
-    length = 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ahead = Window.partitionBy("doc").orderBy("at").rangeBetween(step, step)
-        ranks = _ranked(ranks.withColumn("next", F.max("rank").over(ahead)).filter(
-            "next IS NOT NULL"), ["rank", "next"])
-        length += step
-    return ranks
+def repeated_runs(lines: DataFrame, min_lines: int = MIN_LINES,
+                  min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs (``doc``, ``at``, ``length``) that occur at least twice, with the first such run.
 
-
-def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every line inside a run of ``min_lines`` or more lines that occurs earlier.
+    They have ``min_lines`` lines, or fewer lines and at least ``min_words`` words. ``lines`` has
+    ``doc``, ``at`` and ``line``.
+    """
+    size = F.size(words(F.col("line"))).cast("long")
+    ranks = _ranked(lines.select("doc", "at", F.xxhash64("line").alias("rank"),
+                                 size.alias("own_words"), size.alias("n_words")), ["rank"])
+    ahead = Window.partitionBy("doc").orderBy("at").rangeBetween(1, 1)
+    found = []
+    for length in range(1, min_lines + 1):
+        if length > 1:
+            ranks = _ranked(ranks.withColumns({
+                "next": F.max("rank").over(ahead),
+                "n_words": F.col("own_words") + F.max("n_words").over(ahead),
+            }).filter("next IS NOT NULL"), ["rank", "next"])
+        enough = F.lit(True) if length == min_lines else F.col("n_words") >= min_words
+        found.append(ranks.filter(enough).select(
+            "doc", "at", F.lit(length).cast("long").alias("length"), "first"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES,
+                         min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete every line inside a run that occurs earlier and has at least ``min_lines`` lines or
+    ``min_words`` words.
 
     Earlier means in a smaller document id, or higher up in the same document; blank lines are
     lines like any other. Adds ``n_lines`` and ``n_removed`` and replaces ``text`` by the lines
@@ -60,14 +78,15 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
     lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"),
                         F.posexplode(split).alias("at", "line")).withColumn(
         "at", F.col("at").cast("long"))
-    later = repeated_prefixes(lines, min_lines).filter(F.struct("doc", "at") > F.col("first"))
-    cuts = (later.groupBy("doc").agg(F.collect_set("at").alias("at"))
+    later = repeated_runs(lines, min_lines, min_words).filter(F.struct("doc", "at") > F.col("first"))
+    cuts = (later.groupBy("doc").agg(F.collect_set(F.struct("at", "length")).alias("runs"))
             .groupBy("doc.doc_id").agg(F.map_from_entries(F.collect_list(
-                F.struct("doc.hash", "at"))).alias("_cuts")))
+                F.struct("doc.hash", "runs"))).alias("_cuts")))
 
     starts = F.coalesce(F.try_element_at("_cuts", F.xxhash64("text")),
-                        F.array().cast("array<long>"))
-    removed = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + min_lines - 1)))
+                        F.array().cast("array<struct<at:long,length:long>>"))
+    removed = F.flatten(F.transform(starts, lambda run: F.sequence(
+        run["at"], run["at"] + run["length"] - 1)))
 
     def kept(all_lines):
         left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(all_lines) - 1), removed)

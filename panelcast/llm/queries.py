@@ -78,7 +78,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occur earlier."""
+    """Every document without the runs of three lines or 50 words that occur earlier."""
     return delete_repeated_runs(documents(spark, data_dir)).select(
         "doc_id", "n_lines", "n_removed", "text")
 
