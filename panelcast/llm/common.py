@@ -44,8 +44,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
-    """Left join ``found`` (one row per ``doc_id``) to ``docs`` without moving texts if it can.
+def attach(docs: DataFrame, found: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
+    """Left join ``found`` (one row per ``key``) to ``docs`` without moving texts if it can.
 
     ``found`` is written first and its size read from the files: up to ``BROADCAST_BYTES`` it
     is broadcast, beyond that both sides are shuffled. Columns of ``docs`` with the names of its
@@ -55,7 +55,6 @@ def attach(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
     size = int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size <= BROADCAST_BYTES:
         found = F.broadcast(found)
-    found = found.withColumnRenamed("doc_id", "_found_id")
+    found = found.withColumnRenamed(key, "_found_id")
     docs = docs.drop(*[c for c in found.columns if c in docs.columns])
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found_id"]), "left").drop(
-        "_found_id")
+    return docs.join(found, docs[key].eqNullSafe(found["_found_id"]), "left").drop("_found_id")

@@ -1,14 +1,16 @@
 """Personal data: patterns for direct identifiers, and terms that give them away.
 
 Emails, IP addresses, card and phone numbers are found by pattern; each value is a protected
-entity. A term that keeps appearing next to an entity may reveal it even after the entity is
+entity. A term that appears in the same texts as an entity may reveal it even after the entity is
 masked. Corpus co-occurrence says how much: the pointwise mutual information of term and entity
-as a share of the entity's own information. Terms over the threshold are marked as well.
+as a share of the entity's own information. Terms over the threshold are marked as well. Copies
+of a text count once.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +23,15 @@ from panelcast.llm.hashing import chunks
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Words on either side of an entity that count as its context.
-CONTEXT_WORDS = 5
-
-#: A term must stand next to an entity in this many different contexts.
+#: A term must share this many texts with an entity, or all texts of an entity that has fewer.
 SUPPORT = 3
 
 #: Share of an entity's information that a term may disclose.
 DISCLOSURE = 0.8
 
+#: A task passes its term counts on when it holds this many.
+COUNTED_TERMS = 300_000
+
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A match always starts at the first digit of a run, so later digits needn't be tried.
@@ -71,95 +73,130 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _contexts(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, str]]:
-    """(entity, term, context) for the words around every identifier."""
-    for kind, start, end in spans:
-        near = (text[max(0, start - 200):start].split()[-CONTEXT_WORDS:]
-                + text[end:end + 200].split()[:CONTEXT_WORDS])
-        context = " ".join(near)
-        for term in {m[0].lower() for m in _TERM.finditer(context)}:
-            yield f"{KINDS[kind]}:{text[start:end]}", term, context
+_SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
-_SPANS = "array<struct<kind:int,start:int,end:int>>"
+def _terms(text: str) -> set[str]:
+    """The different terms of a text, in lower case."""
+    return {term.lower() for term in set(_TERM.findall(text))}
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identifiers of each text. Only texts with a digit, or an at sign, are searched."""
-    span = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-    pair = pa.list_(pa.struct([(x, pa.string()) for x in ("entity", "term", "context")]))
-    for batch in batches:
-        spans, pairs = [], []
-        for row, data, offsets in chunks(batch["text"]):
-            marks = np.r_[0, np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))]
-            for i in range(len(offsets) - 1):
-                found = []
-                if marks[offsets[i + 1]] > marks[offsets[i]]:
-                    text = batch["text"][row + i].as_py()
-                    found = identifiers(text)
-                spans.append([dict(zip(("kind", "start", "end"), x)) for x in found])
-                pairs.append([dict(zip(("entity", "term", "context"), x))
-                              for x in _contexts(text, found)] if found else [])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(spans, span), pa.array(pairs, pair)],
-            names=["doc_id", "spans", "pairs"])
+def _searched(column: pa.Array) -> Iterator[tuple[int, str, list[tuple[int, int, int]]]]:
+    """(row, text, identifiers) of the texts that hold any.
 
+    Only texts with a digit, or an at sign, are searched.
+    """
+    for row, data, offsets in chunks(column):
+        marks = np.r_[0, np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))]
+        for i in np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]]).tolist():
+            text = column[row + i].as_py()
+            if found := identifiers(text):
+                yield row + i, text, found
 
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every occurrence of a document's revealing terms."""
+
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entities and terms of each text that holds an identifier; NULL for the others."""
     for batch in batches:
-        rows = [[{"kind": KINDS.index("term"), "start": m.start(), "end": m.end()}
-                 for m in _TERM.finditer(text or "") if m[0].lower() in terms]
-                for text, terms in zip(batch["text"].to_pylist(),
-                                       map(set, batch["terms"].to_pylist()))]
-        kind = pa.list_(pa.struct([(x, pa.int32()) for x in ("kind", "start", "end")]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, kind)],
-                                         names=["doc_id", "more"])
+        entities, terms = [None] * batch.num_rows, [None] * batch.num_rows
+        for row, text, found in _searched(batch["text"]):
+            entities[row] = list({f"{KINDS[kind]}:{text[a:b]}" for kind, a, b in found})
+            terms[row] = list(_terms(text))
+        kind = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [batch["text_id"], pa.array(entities, kind), pa.array(terms, kind)],
+            names=["text_id", "entities", "terms"])
 
 
-def revealing_terms(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` whose co-occurrence discloses too much.
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold each term. Each of n copies counts as an nth of a text."""
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.float64())],
+            names=["term", "texts"])
 
-    ``pairs`` has one row per entity, term and context. Copies of a text share their contexts
-    and count once. How common a term is, is counted over all documents.
+    texts = Counter()
+    for batch in batches:
+        for text, copies in zip(batch["text"], batch["copies"].to_pylist()):
+            terms = _terms(text.as_py())
+            if copies is None:
+                texts.update(terms)
+            else:
+                for term in terms:
+                    texts[term] += 1 / copies
+            if len(texts) >= COUNTED_TERMS:
+                yield counted()
+                texts.clear()
+    yield counted()
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identifiers of each text, and every occurrence of its revealing terms outside them."""
+    kind = pa.list_(pa.struct([(x, pa.int32()) for x in ("kind", "start", "end")]))
+    for batch in batches:
+        spans = [[] for _ in range(batch.num_rows)]
+        for row, text, found in _searched(batch["text"]):
+            if terms := set(batch["terms"][row].as_py() or ()):
+                inside = np.zeros(len(text) + 1, bool)
+                for _, start, end in found:
+                    inside[start:end] = True
+                found += [(KINDS.index("term"), *m.span()) for m in _TERM.finditer(text)
+                          if m[0].lower() in terms and not inside[m.start():m.end()].any()]
+            spans[row] = [dict(zip(("kind", "start", "end"), x)) for x in found]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)],
+                                         names=["doc_id", "spans"])
+
+
+def revealing_terms(texts: DataFrame) -> DataFrame:
+    """Per text (``text_id``): the ``terms`` that disclose too much about an entity in it.
+
+    ``texts`` has a row with ``text_id`` and ``text`` for every copy of a text. Entities that
+    stand in the same texts have the same revealing terms, so they are judged together.
     """
-    together = pairs.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("both")).filter(F.col("both") >= SUPPORT)
-    together = written(together, "entity_terms")
-    if together.isEmpty():
-        return together.select("entity", "term")
-    entities = pairs.groupBy("entity").agg(F.countDistinct("context").alias("n_entity"))
-    seen = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    terms = seen.join(together.select("term").distinct(), "term").groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_term"))
-    total = F.lit(float(docs.count()))
+    found = written(texts.mapInArrow(
+        _find, "text_id long, entities array<string>, terms array<string>"), "identifiers")
+    copies = written(found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies")), "copies")
+    total = float(copies.count())
+    holding = found.filter("entities IS NOT NULL")
+
+    held = holding.select("text_id", F.explode("entities").alias("entity")).distinct()
+    groups = held.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_entity"), F.bit_xor("text_id").alias("group"),
+        F.bit_xor(F.xxhash64("text_id")).alias("group_check"))
+    group = ["n_entity", "group", "group_check"]
+    held = held.join(groups, "entity").select("text_id", *group).distinct()
+
+    counts = attach(texts, copies.filter("copies > 1"), "copied_texts", "text_id").select(
+        "text", "copies").mapInArrow(_count_terms, "term string, texts double")
+    counts = counts.groupBy("term").agg(F.round(F.sum("texts")).alias("n_term"))
+
+    # A term shares at most all texts of an entity, which bounds how common it may be.
     information = F.log2(total / F.col("n_entity"))
+    together = written(
+        holding.select("text_id", F.explode("terms").alias("term")).distinct()
+        .join(counts, "term").join(held, "text_id")
+        .filter((information > 0)
+                & (F.log2(total / F.col("n_term")) >= DISCLOSURE * information - 1e-9)),
+        "entity_terms")
     shared = F.log2(F.col("both") * total / (F.col("n_entity") * F.col("n_term")))
-    return together.join(entities, "entity").join(terms, "term").filter(
-        (information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
+    revealing = together.groupBy(*group, "term", "n_term").agg(
+        F.count(F.lit(1)).alias("both")).filter(
+        (F.col("both") >= F.least(F.lit(SUPPORT), "n_entity"))
+        & (shared >= DISCLOSURE * information - 1e-9)).select(*group, "term")
+    return together.join(revealing, [*group, "term"]).groupBy("text_id").agg(
+        F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id`` and ``spans`` (kind number, start, end; see ``KINDS``).
 
     Positions are code points, ends exclusive, sorted by kind and start. A revealing term is
-    marked wherever it stands in a document that holds its entity. A NULL text has no spans.
-    Rows that repeat an id share their revealing terms' spans, as they would for equal texts.
+    marked wherever it stands in a document that holds its entity, except inside an identifier.
+    A NULL text has no spans.
     """
-    found = written(docs.select("doc_id", "text").mapInArrow(
-        _find, f"doc_id long, spans {_SPANS}, "
-               "pairs array<struct<entity:string,term:string,context:string>>"), "identifiers")
-    pairs = found.select("doc_id", F.explode("pairs").alias("p")).select("doc_id", "p.*")
-    revealing = written(revealing_terms(docs, pairs), "revealing_terms")
-    by_doc = pairs.join(revealing, ["entity", "term"]).groupBy("doc_id").agg(
-        F.collect_set("term").alias("terms"))
-    more = (attach(docs.select("doc_id", "text"), by_doc, "document_terms")
-            .filter("terms IS NOT NULL").mapInArrow(_locate, f"doc_id long, more {_SPANS}")
-            .groupBy("doc_id").agg(F.first("more").alias("more")))
-    return attach(found.drop("pairs"), more, "term_spans").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce(
-            "more", F.array().cast(_SPANS)))).alias("spans"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    terms = revealing_terms(texts.filter("text IS NOT NULL").select("text_id", "text"))
+    return attach(texts, terms, "text_terms", "text_id").select("doc_id", "text", "terms").mapInArrow(
+        _mark, f"doc_id long, spans {_SPANS}").withColumn("spans", F.array_sort("spans"))
 
 
 def listed(spans: Column) -> Column:
