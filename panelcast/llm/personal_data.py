@@ -4,7 +4,7 @@ Emails, IP addresses, card and phone numbers are found by pattern; each value is
 entity. A term that appears in the same texts as an entity may reveal it even after the entity is
 masked. Corpus co-occurrence says how much: the pointwise mutual information of term and entity
 as a share of the entity's own information. Terms over the threshold are marked as well. Copies
-of a text count once.
+of a text count once. Everything marked is replaced by its kind, such as ``[email]``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,11 +130,23 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def sanitised(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with every span replaced by its kind; spans that overlap by the first one's."""
+    parts, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= done:
+            parts += text[done:start], f"[{KINDS[kind]}]"
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identifiers of each text, and every occurrence of its revealing terms outside them."""
+    """Identifiers of each text, every occurrence of its revealing terms outside them, and the
+    text without either."""
     kind = pa.list_(pa.struct([(x, pa.int32()) for x in ("kind", "start", "end")]))
     for batch in batches:
-        spans = [[] for _ in range(batch.num_rows)]
+        spans, clean = [[] for _ in range(batch.num_rows)], []
+        changed = np.zeros(batch.num_rows, bool)
         for row, text, found in _searched(batch["text"]):
             if terms := set(batch["terms"][row].as_py() or ()):
                 inside = np.zeros(len(text) + 1, bool)
@@ -142,8 +155,12 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found += [(KINDS.index("term"), *m.span()) for m in _TERM.finditer(text)
                           if m[0].lower() in terms and not inside[m.start():m.end()].any()]
             spans[row] = [dict(zip(("kind", "start", "end"), x)) for x in found]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)],
-                                         names=["doc_id", "spans"])
+            changed[row] = True
+            clean.append(sanitised(text, found))
+        texts = pc.replace_with_mask(batch["text"], pa.array(changed),
+                                     pa.array(clean, batch["text"].type))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind), texts],
+                                         names=["doc_id", "spans", "clean"])
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
@@ -187,16 +204,18 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id`` and ``spans`` (kind number, start, end; see ``KINDS``).
+    """Per document: ``doc_id``, ``spans`` (kind number, start, end; see ``KINDS``), ``clean``.
 
     Positions are code points, ends exclusive, sorted by kind and start. A revealing term is
     marked wherever it stands in a document that holds its entity, except inside an identifier.
-    A NULL text has no spans.
+    ``clean`` is the text with every span replaced by its kind. A NULL text has no spans and
+    stays NULL.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     terms = revealing_terms(texts.filter("text IS NOT NULL").select("text_id", "text"))
-    return attach(texts, terms, "text_terms", "text_id").select("doc_id", "text", "terms").mapInArrow(
-        _mark, f"doc_id long, spans {_SPANS}").withColumn("spans", F.array_sort("spans"))
+    texts = attach(texts, terms, "text_terms", "text_id").select("doc_id", "text", "terms")
+    return texts.mapInArrow(_mark, f"doc_id long, spans {_SPANS}, clean string").withColumn(
+        "spans", F.array_sort("spans"))
 
 
 def listed(spans: Column) -> Column:

@@ -68,13 +68,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data of every document: counts and places of identifiers and revealing terms."""
+    """Every document without its personal data, with counts and places of what was replaced."""
     found = find_personal_data(documents(spark, data_dir))
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long")
               .alias(f"n_{KINDS[k]}") for k in range(4)]
     base = F.filter("spans", lambda s: s["kind"] < 4)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"), F.col("clean").alias("text"))
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
