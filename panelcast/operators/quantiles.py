@@ -61,7 +61,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     return picked.select(*groups, "n", F.array(*qs).alias("q"))
 
 
-def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank",
+                rank_type: str = "int") -> DataFrame:
     """Add a 1-based rank over the whole table by ``order`` without a single-task window.
 
     The rows are range-partitioned and sorted by ``order`` (which should break all ties),
@@ -80,5 +81,5 @@ def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank") -> DataF
     pieces = pieces.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     return (ordered.join(F.broadcast(pieces), "_pid")
             .withColumn(rank_col, (F.col("_off") + F.col("_loc") - F.col("_first") + 1)
-                        .cast("int"))
+                        .cast(rank_type))
             .select(*cols, rank_col))
