@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.clustering import cluster_vectors
 from panelcast.llm.common import documents, words
 from panelcast.llm.decontaminate import find_contamination
 from panelcast.llm.languages import identify_languages
+from panelcast.llm.licences import NAMES, find_licences
 from panelcast.llm.line_runs import delete_repeated_runs
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.passages import BYTES, WORDS, remove_repeated_passages
 from panelcast.llm.personal_data import KINDS, find_personal_data, listed
 from panelcast.llm.quality import judge_quality, labelled
+from panelcast.llm.resampling import resample_towards
 from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.session import run_dir
 
@@ -70,8 +73,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its personal data, with counts and places of what was replaced."""
     found = find_personal_data(documents(spark, data_dir))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long")
-              .alias(f"n_{KINDS[k]}") for k in range(4)]
+
+    def of_kind(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [of_kind(k).alias(f"n_{KINDS[k]}") for k in range(4)]
     base = F.filter("spans", lambda s: s["kind"] < 4)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), F.col("clean").alias("text"))
@@ -103,3 +109,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, similarity 0.85 or more."""
     return near_duplicate_groups(documents(spark, data_dir), width=3, percent=85)
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 5% of the documents, preferring those that resemble the benchmark's texts."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resample_towards(documents(spark, data_dir), benchmark).drop("n_words")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, with every vector's distance to its centroid."""
+    found = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, and where the common names stand."""
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(places, lambda m: m["label"]))), ",")
+
+    names = F.filter("licences", lambda m: m["notice"] < len(NAMES))
+    starts = F.transform(F.col("names"), lambda m: m["start"])
+    shares = F.transform("licences", lambda m: m["share"])
+    return find_licences(documents(spark, data_dir)).withColumn("names", names).select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("names")).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"))
