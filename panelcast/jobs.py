@@ -240,10 +240,8 @@ def city_cuisine_dummies(spark, data_dir):
 
 def usable_regressors_by_shop(spark, data_dir):
     """Per dealer and candidate regressor: NULL count, distinct values, status."""
-    cur = current(spark, data_dir)
-    levels = prepare.dummy_levels(cur)
-    rows = prepare.shop_model_rows(prepare.prepare_features(cur))
-    return prepare.usable_regressors(rows, levels)
+    from panelcast.plans import trend_forecast as tf
+    return prepare.usable_regressors(*tf.shop_inputs(current(spark, data_dir)))
 
 
 def correlation_importance_by_category(spark, data_dir):
@@ -380,7 +378,7 @@ def decomposable_models(spark, data_dir):
 def decomposable_models_with_regressors(spark, data_dir):
     """The per-dealer trend model with regressors as coefficients."""
     from panelcast.plans import trend_forecast as tf
-    return tf.shop_models(current(spark, data_dir), SHOP)
+    return tf.shop_models(current(spark, data_dir), run_dir(spark, "trend_shop_models"), SHOP)
 
 
 def decomposable_forecast_points(spark, data_dir):
@@ -415,8 +413,7 @@ def decomposable_forecast_by_shop(spark, data_dir):
 def future_regressor_means(spark, data_dir):
     """Per dealer, the mean of each usable regressor (its value when forecasting)."""
     from panelcast.plans import trend_forecast as tf
-    rows, levels, usable = tf.shop_inputs(current(spark, data_dir), SHOP)
-    return prepare.regressor_means(rows, usable, levels, SHOP)
+    return prepare.regressor_means(*tf.shop_inputs(current(spark, data_dir)), SHOP)
 
 
 # --- streaming ----------------------------------------------------------------------------

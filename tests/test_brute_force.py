@@ -133,8 +133,7 @@ def test_dealer_statistics_equal_row_level_sums(spark):
             rows.append((7, day, city, cuisine, float(round(y)), a, b))
     df = spark.createDataFrame(rows, "dealer long, DATE date, CITY string, CUISINE_CAT_1 string, "
                                      "target_amount double, a double, b double")
-    levels = {"CITY": ["c1", "c2"], "CUISINE_CAT_1": ["k1"]}
-    usable = prepare.usable_regressors(df, levels, "dealer", ["a", "b"])
+    usable = prepare.varying_regressors(df, prepare.level_table(df), "dealer", ["a", "b"])
     stats = dm.row_stats(df, ["dealer"], regressors=["a", "b"])
     model = dm.fit_regressor_models(stats, usable, ["dealer"], regressors=["a", "b"],
                                     binary=["b"]).collect()[0]

@@ -200,8 +200,10 @@ def test_usable_regressor_status(spark):
     rows = spark.createDataFrame(
         [(1, "x", 1.0, None), (1, "y", 2.0, 3.0), (2, "x", 5.0, 1.0), (2, "x", 5.0, 2.0)],
         "sakaya_dealer_cd long, CITY string, a double, b double")
+    usable = prepare.usable_regressors(rows, prepare.level_table(rows, ["CITY"]),
+                                       regressors=["a", "b"], columns=["CITY"])
     got = {(r.sakaya_dealer_cd, r.regressor): (r.n_null, r.n_distinct, r.status)
-           for r in prepare.usable_regressors(rows, {"CITY": ["y"]}, regressors=["a", "b"]).collect()}
+           for r in usable.collect()}
     assert got[(1, "a")] == (0, 2, "ok") and got[(1, "b")] == (1, 1, "missing")
     assert got[(2, "a")] == (0, 1, "constant") and got[(2, "b")] == (0, 2, "ok")
     assert got[(1, "CITY_y")] == (0, 2, "ok") and got[(2, "CITY_y")] == (0, 1, "constant")
