@@ -15,7 +15,8 @@ from panelcast.operators import explore, prepare, series
 from panelcast.operators.metrics import regression_metrics
 from panelcast.session import run_dir
 from panelcast.sources import feed, revisions, sample
-from panelcast.sources.sinks import write_and_reload, write_per_key, write_table
+from panelcast.sources.sinks import (write_and_reload, write_and_reload_csv, write_per_key,
+                                     write_table)
 
 SHOP = "sakaya_dealer_cd"
 CATEGORY = "CUISINE_CAT_1"
@@ -516,3 +517,66 @@ def exact_quartiles_by_category(spark, data_dir):
     q = exact_quantiles(long, [CATEGORY, "feature"], "value", [0.25, 0.5, 0.75])
     return q.select(CATEGORY, "feature", "n", F.col("q")[0].alias("q1"),
                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
+# --- checks, comparisons and choices -------------------------------------------------------
+
+def sales_completeness_by_age(spark, data_dir):
+    """How much of each month's final sales was known 1 to 12 months later."""
+    from panelcast.operators.deliveries import sales_completeness
+    return sales_completeness(raw_feed(spark, data_dir))
+
+
+def sales_change_drivers_by_shop(spark, data_dir):
+    """Each dealer's change against a year earlier: continuing, gained and lost restaurants."""
+    from panelcast.operators.deliveries import sales_change_drivers
+    return sales_change_drivers(current(spark, data_dir), SHOP)
+
+
+def forecast_coverage_by_key(spark, data_dir):
+    """Every category and dealer with whether each model family can forecast it, or why not."""
+    cur = current(spark, data_dir)
+    parts = [series.forecast_coverage(cur, key, known_only).select(
+        F.lit(kind).alias("key_type"), series.key_as_text(F.col(key)).alias("key_value"),
+        "n_months", "n_complete", "sales", "forest_status", "trend_status")
+        for key, kind, known_only in ((CATEGORY, "category", False), (SHOP, "shop", True))]
+    return parts[0].unionByName(parts[1])
+
+
+def backtest_models_by_category(spark, data_dir):
+    """Per category, three models' errors over a held-out year; the best one forecasts the next."""
+    from panelcast.plans.backtest import backtest
+    return backtest(current(spark, data_dir), CATEGORY, run_dir(spark, "backtest"))
+
+
+def shop_forecast_bounds(spark, data_dir):
+    """Per dealer, the trend model's next 12 month ends with 80% bounds, a CSV file each."""
+    from panelcast.plans import trend_forecast as tf
+    out = run_dir(spark, "shop_forecast_bounds")
+    tf.shop_forecast(current(spark, data_dir), out, SHOP)
+    rows = spark.read.parquet(f"{out}/shop_forecast").select(
+        SHOP, "ds", "yhat", "yhat_lower", "yhat_upper")
+    write_per_key(rows, f"{out}/files", [SHOP], ["ds"], fmt="csv", layout="folders")
+    return rows
+
+
+def forest_forecast_by_category_rows(spark, data_dir):
+    """Per category, the forest's next 12 months in whole yen, a CSV file each."""
+    from panelcast.plans import forest_forecast as ff
+    out = run_dir(spark, "forest_forecast_rows")
+    models = ff.fit_models(current(spark, data_dir), CATEGORY, out)[1]
+    return ff.forecast_files(models, CATEGORY, f"{out}/files")
+
+
+def read_csv_export(spark, path):
+    """An ordinary CSV export of the feed as a typed table; it has no delivery times."""
+    return feed.read_sales_feed(spark, path, "csv").drop(feed.DELIVERY_TIME[0])
+
+
+def forecast_csv_export(spark, path):
+    """Forecast every category from a CSV export; the summary as read back from its CSV file."""
+    from panelcast.plans import forest_forecast as ff
+    out = run_dir(spark, "csv_export_forecast")
+    rows = feed.current_rows(feed.read_sales_feed(spark, path, "csv"))
+    summary = ff.forest_forecast(rows, CATEGORY, out, "rf_cat_")
+    return write_and_reload_csv(summary, f"{out}/summary_csv")

@@ -203,3 +203,29 @@ def future_month_starts(features: DataFrame, keys, horizon: int = 12) -> DataFra
 def key_as_text(c: Column) -> Column:
     """Key value as text: strings unchanged, dealer codes in decimal."""
     return c.cast("string")
+
+
+def forecast_coverage(rows: DataFrame, key: str, known_only: bool, max_lags: int = 6,
+                      min_rows: int = 10, covariates: Sequence[str] = FOREST_COVARIATES
+                      ) -> DataFrame:
+    """Per key: months, complete months, sales, and whether either model family can forecast it.
+
+    A month is complete with ``max_lags`` earlier months and all covariates; the forest needs
+    ``min_rows`` of them. The trend model needs two months; with ``known_only`` only months
+    with a known amount count, as for a model of single rows.
+    """
+    known = nan_to_null(F.col("target_amount")).isNotNull().cast("int")
+    monthly = monthly_totals(rows.withColumn("_known", known), key,
+                             covariates=[*covariates, "_known"])
+    earlier = F.row_number().over(Window.partitionBy(key).orderBy("ds")) - 1
+    complete = earlier >= max_lags
+    for c in covariates:
+        complete = complete & F.col(c).isNotNull()
+    counts = monthly.withColumn("_complete", complete).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_months"), F.count_if("_complete").alias("n_complete"),
+        F.sum("y").alias("sales"), F.count_if(F.col("_known") > 0).alias("_n_known"))
+    usable = F.col("_n_known" if known_only else "n_months")
+    return counts.withColumns({
+        "forest_status": F.when(F.col("n_complete") >= min_rows, "ok").when(
+            F.col("n_months") < max_lags + min_rows, "too_short").otherwise("missing_covariates"),
+        "trend_status": F.when(usable >= 2, "ok").otherwise("too_short")}).drop("_n_known")

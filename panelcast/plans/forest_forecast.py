@@ -46,14 +46,19 @@ def fit_models(current: DataFrame, key: str, model_dir: str,
     """
     current = series.limit_keys(current, key, limit)
     features = write_and_reload(forest_features(current, key), f"{model_dir}/features")
+    return features, fit_features(features, key, model_dir, grid, horizon)
+
+
+def fit_features(features: DataFrame, key: str, model_dir: str, grid: dict = forest.PARAM_GRID,
+                 horizon: int = 12) -> DataFrame:
+    """Tune and fit every key's forest on a written feature table; the written model table."""
     # The written feature table makes the key count cheap; it sizes the fit partitions.
     n_keys = features.select(key).distinct().count()
     _, best = tune(features, key, grid, n_keys)
     best = write_and_reload(best, f"{model_dir}/best_params")
-    models = write_and_reload(
+    return write_and_reload(
         forest.fit_forests(features, best, [key], horizon=horizon, n_keys=n_keys),
         f"{model_dir}/models")
-    return features, models
 
 
 def summary(models: DataFrame, key: str, horizon: int = 12) -> DataFrame:
@@ -96,4 +101,13 @@ def forest_forecast(current: DataFrame, key: str, out_dir: str, prefix: str,
     return result.sparkSession.read.parquet(f"{out_dir}/{prefix}summary")
 
 
-__all__ = ["forest_features", "tune", "fit_models", "summary", "forest_forecast"]
+def forecast_files(models: DataFrame, key: str, path: str) -> DataFrame:
+    """Each key's monthly forecasts in whole yen, written as a CSV file of its own."""
+    rows = forest.recursive_forecast(models, [key]).select(
+        key, "ds", F.col("yhat_rounded").alias("yhat"))
+    write_per_key(rows, path, [key], ["ds"], fmt="csv", layout="folders")
+    return rows
+
+
+__all__ = ["forest_features", "tune", "fit_models", "fit_features", "summary", "forest_forecast",
+           "forecast_files"]

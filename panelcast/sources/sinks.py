@@ -72,6 +72,15 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_and_reload_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as CSV with a header and read it back; nested columns stay JSON text."""
+    write_table(df, path, "csv")
+    schema = T.StructType([T.StructField(
+        f.name, T.StringType() if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))
+        else f.dataType) for f in df.schema])
+    return df.sparkSession.read.csv(path, header=True, schema=schema, escape='"', multiLine=True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage: a checkpoint in the session's checkpoint
     folder, or else a table written under the shared folder."""
