@@ -17,6 +17,7 @@ from panelcast.session import run_dir
 from panelcast.sources import feed, revisions, sample
 from panelcast.sources.sinks import (write_and_reload, write_and_reload_csv, write_per_key,
                                      write_table)
+from panelcast.sources.tables import replace_table, table_dir, update_table
 
 SHOP = "sakaya_dealer_cd"
 CATEGORY = "CUISINE_CAT_1"
@@ -55,11 +56,10 @@ def exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------------
 
 def ingest_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feed, write the quarantine and the current panel, return the panel."""
+    """Validate the feed, write the quarantine and replace the current panel; return the panel."""
     raw = raw_feed(spark, data_dir)
-    out = run_dir(spark, "ingest_forecast_panel")
-    write_table(feed.quarantine_rows(raw), f"{out}/quarantine")
-    return write_and_reload(feed.current_rows(raw), f"{out}/current_panel")
+    write_table(feed.quarantine_rows(raw), f"{run_dir(spark, 'ingest_forecast_panel')}/quarantine")
+    return replace_table(feed.current_rows(raw), table_dir(spark, "current_panel", data_dir))
 
 
 def quarantine_invalid_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,9 @@ def apply_sales_revisions(spark, data_dir):
     """Current rows merged with late revisions, upserted into the panel table."""
     revs = revisions.read_revisions(spark, revisions_path(data_dir))
     merged = revisions.apply_revisions(current(spark, data_dir), revs)
-    return write_and_reload(merged, f"{run_dir(spark, 'revised_panel')}/panel")
+    # Read more than once by the update: compute it once.
+    merged = write_and_reload(merged, f"{run_dir(spark, 'revised_rows')}/rows")
+    return update_table(merged, table_dir(spark, "revised_panel", data_dir), feed.PANEL_KEY)
 
 
 def revised_monthly_sales_by_shop(spark, data_dir):

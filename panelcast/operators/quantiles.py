@@ -1,11 +1,10 @@
-"""Exact interpolated quantiles per group, computed without holding a group in one task.
+"""Exact interpolated quantiles per group, computed by counting values.
 
-The values are range-partitioned and sorted by (group, value) — a hot group is spread over
-as many partitions as its size needs — and each row gets its position from a
-monotonically increasing id (partition index and position inside the partition). Counts per
-(partition, group) turn positions into ranks within the group; only the rows at the ranks a
-quantile needs are kept. The sorted values are materialised once (checkpoint), so both
-passes see the same partitioning.
+Equal values are counted first (before the shuffle, too), so a value that fills a third of the
+rows is one row from then on. The counts are range-partitioned by group and value; sums per
+partition tell which partitions hold the ranks that a quantile needs, and running sums are taken
+only there. The counts are materialised once (checkpoint), so all passes see the same
+partitioning.
 """
 
 from __future__ import annotations
@@ -27,28 +26,26 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull())
-    ordered = (vals.repartitionByRange(*groups, "_v")
-               .sortWithinPartitions(*groups, "_v")
-               .withColumn("_id", F.monotonically_increasing_id()))
-    ordered = materialize(ordered, "quantile_sort")
-    ordered = ordered.select(*groups, "_v", F.shiftright("_id", _LOCAL_BITS).alias("_pid"),
-                             F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_loc"))
+    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(counts.repartitionByRange(*groups, "_v")
+                         .withColumn("_pid", F.spark_partition_id()), "value_counts")
     # One row per (partition, group) present: bounded by partitions + groups.
-    pieces = ordered.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"),
-                                                  F.min("_loc").alias("_first"))
     by_group = Window.partitionBy(*groups)
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (pieces.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .withColumn("_n", F.sum("_c").over(by_group)))
-    pos = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
-    lows = [F.floor(x).cast("long") for x in pos]
-    needed = F.array_distinct(F.array(*lows, *[F.least(lo + 1, F.col("_n") - 1) for lo in lows]))
-    pieces = pieces.withColumn("_need", needed)
-    picked = (ordered.join(pieces, ["_pid", *groups])
-              .withColumn("_rank", F.col("_off") + F.col("_loc") - F.col("_first"))
-              .filter(F.array_contains("_need", F.col("_rank")))
+    pieces = (counts.groupBy("_pid", *groups).agg(F.sum("_c").alias("_size"))
+              .withColumns({"_off": F.coalesce(F.sum("_size").over(before), F.lit(0)),
+                            "n": F.sum("_size").over(by_group)}))
+    lows = [F.floor((F.col("n") - 1) * F.lit(float(p))).cast("long") for p in probs]
+    ranks = F.array_distinct(F.array(*lows, *[F.least(lo + 1, F.col("n") - 1) for lo in lows]))
+    pieces = pieces.withColumn("_need", F.filter(ranks, lambda r: (r >= F.col("_off")) & (
+        r < F.col("_off") + F.col("_size")))).filter(F.size("_need") > 0)
+    inside = Window.partitionBy("_pid", *groups).orderBy("_v")
+    end = F.col("_off") + F.sum("_c").over(inside)
+    picked = (counts.join(pieces, ["_pid", *groups]).withColumn("_end", end)
+              .select(*groups, "n", "_v", F.explode(F.filter("_need", lambda r: (
+                  r < F.col("_end")) & (r >= F.col("_end") - F.col("_c")))).alias("_rank"))
               .groupBy(*groups)
-              .agg(F.max("_n").alias("n"),
+              .agg(F.max("n").alias("n"),
                    F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at")))
     qs = []
     for p in probs:

@@ -12,15 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources.feed import PANEL_COLUMNS, PANEL_SCHEMA, current_rows, quarantine_rows
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written versions under ``path``, in order."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = store.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS"))
-    return sorted(int(x.getPath().getParent().getName().split("=")[1]) for x in done or [])
+from panelcast.sources.tables import versions
 
 
 def current_panel(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
@@ -29,10 +21,10 @@ def current_panel(spark: SparkSession, out_dir: str, before: int | None = None)
     With ``before``, the version that preceded that batch. Without any version, no rows.
     """
     path = f"{out_dir}/panel"
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
+    done = [v for v in versions(spark, path) if before is None or v < before]
+    if not done:
         return spark.createDataFrame([], PANEL_SCHEMA)
-    return spark.read.schema(PANEL_SCHEMA).parquet(f"{path}/version={versions[-1]}")
+    return spark.read.schema(PANEL_SCHEMA).parquet(f"{path}/version={done[-1]}")
 
 
 def run_feed_stream(spark: SparkSession, source: str, out_dir: str,
