@@ -168,11 +168,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         yield pa.RecordBatch.from_pydict(
             {"hash": [hashlib.sha256(made).hexdigest()], "bytes": [made]})
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(
-        SAMPLE_DOCUMENTS)
-    sample.coalesce(1).mapInArrow(train, "hash string, bytes binary").write.parquet(
+    # Only ids are compared to choose the sample; then its texts alone are fetched.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        SAMPLE_DOCUMENTS).distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(
+        "doc_id").agg(F.min("text").alias("text"))
+    sample.coalesce(1).sortWithinPartitions("doc_id").mapInArrow(
+        train, "hash string, bytes binary").write.parquet(
         f"{path}/dictionary")
-    hash_, dictionary = docs.sparkSession.read.parquet(f"{path}/dictionary").first()
+    # Without documents there may be no task, and so no dictionary; nothing will need it.
+    hash_, dictionary = (docs.sparkSession.read.parquet(f"{path}/dictionary").first()
+                         or ("", _train_dictionary([])))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
