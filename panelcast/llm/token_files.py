@@ -173,12 +173,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         SAMPLE_DOCUMENTS).distinct()
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(
         "doc_id").agg(F.min("text").alias("text"))
-    sample.coalesce(1).sortWithinPartitions("doc_id").mapInArrow(
+    # One empty text more, so that a table without documents gets a dictionary, too.
+    empty = docs.sparkSession.range(1).select(
+        F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.lit("").alias("text"))
+    sample.unionByName(empty).coalesce(1).sortWithinPartitions("doc_id").mapInArrow(
         train, "hash string, bytes binary").write.parquet(
         f"{path}/dictionary")
-    # Without documents there may be no task, and so no dictionary; nothing will need it.
-    hash_, dictionary = (docs.sparkSession.read.parquet(f"{path}/dictionary").first()
-                         or ("", _train_dictionary([])))
+    hash_, dictionary = docs.sparkSession.read.parquet(f"{path}/dictionary").first()
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
