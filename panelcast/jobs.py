@@ -551,6 +551,36 @@ def backtest_models_by_category(spark, data_dir):
     return backtest(current(spark, data_dir), CATEGORY, run_dir(spark, "backtest"))
 
 
+def choose_forest_inputs_by_category(spark, data_dir):
+    """Per category, how many lags and whether covariates let the forest predict best."""
+    from panelcast.plans.forest_forecast import choose_inputs
+    return choose_inputs(current(spark, data_dir), CATEGORY, run_dir(spark, "forest_inputs"))
+
+
+def sales_alerts_by_shop(spark, data_dir):
+    """Dealers' latest monthly totals against the range that their earlier months suggest."""
+    from panelcast.plans.expectations import sales_alerts
+    return sales_alerts(current(spark, data_dir), SHOP, run_dir(spark, "sales_alerts"))
+
+
+def forecast_error_by_lead_time(spark, data_dir):
+    """Per category, the trend model's error and the hits of its bounds 1 to 12 months ahead."""
+    from panelcast.plans.expectations import error_by_lead_time
+    return error_by_lead_time(current(spark, data_dir), CATEGORY, run_dir(spark, "lead_times"))
+
+
+def allocate_category_forecast_to_shops(spark, data_dir):
+    """Each category's forecast broken down to dealers by their share of its last 12 months."""
+    from panelcast.plans.expectations import share_forecast
+    return share_forecast(current(spark, data_dir), CATEGORY, SHOP, run_dir(spark, "shares"))
+
+
+def estimate_final_sales_by_category(spark, data_dir):
+    """What each category's monthly sales will grow to once all deliveries have arrived."""
+    from panelcast.operators.deliveries import estimate_final_sales
+    return estimate_final_sales(raw_feed(spark, data_dir), CATEGORY)
+
+
 def shop_forecast_bounds(spark, data_dir):
     """Per dealer, the trend model's next 12 month ends with 80% bounds, a CSV file each."""
     from panelcast.plans import trend_forecast as tf

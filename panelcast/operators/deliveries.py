@@ -49,6 +49,64 @@ def sales_completeness(raw: DataFrame, ages: int = 12) -> DataFrame:
                 F.col("final_sales") != 0, F.col("final_sales")))))
 
 
+def estimate_final_sales(raw: DataFrame, key: str, ages: int = 12) -> DataFrame:
+    """Per key, sales month and age: the sales known by then and what they should grow to.
+
+    The known sales are divided by the share that was known at this age of all months which had
+    reached the last age by then, so later deliveries never change an estimate. The share is
+    that of the whole feed. A restaurant counts for the key of its latest delivery so far: a
+    delivery adds its amount to its own key and takes the amount before it from the key it had.
+    """
+    amount = F.coalesce(nan_to_null(F.col("target_amount")), F.lit(0.0))
+    rows = with_month_date(raw.filter(valid_month())).select(
+        "RN", "ds", "loaded_at", F.col(key).alias("key"), amount.alias("amount"))
+    by_time = Window.partitionBy("RN", "ds").orderBy("loaded_at")
+    arrived = F.months_between(F.trunc(F.col("loaded_at").cast("date"), "month"), "ds").cast("int")
+    one = F.lit(1).cast("long")
+    changes = (rows.withColumns({"old_key": F.lag("key").over(by_time),
+                                 "old_amount": F.lag("amount").over(by_time)})
+               .select("ds", arrived.alias("arrival"), F.inline(F.array(
+                   F.struct(F.col("key"), F.col("amount"), one.alias("n")),
+                   F.struct(F.col("old_key").alias("key"), (-F.col("old_amount")).alias("amount"),
+                            (-one).alias("n")))))
+               .filter(F.col("key").isNotNull())
+               .groupBy("key", "ds", "arrival").agg(F.sum("amount").alias("amount"),
+                                                    F.sum("n").alias("n")))
+
+    def known(column: str, age: int):
+        return F.coalesce(F.sum(F.when(F.col("arrival") <= age, F.col(column))), F.lit(0))
+
+    by_key = changes.groupBy("key", "ds").agg(
+        F.sum("amount").alias("final_sales"),
+        F.array(*[F.struct(F.lit(age).alias("age"), known("n", age).alias("n_known"),
+                           known("amount", age).alias("known_sales"))
+                  for age in range(1, ages + 1)]).alias("known")).select(
+        "key", "ds", F.inline("known"), "final_sales").filter("n_known > 0")
+
+    estimated = F.try_divide("known_sales", F.when(F.col("expected_share") != 0,
+                                                   F.col("expected_share")))
+    return (by_key.join(_expected_shares(sales_completeness(raw, ages), ages), ["ds", "age"])
+            .select(F.col("key").alias(key), "ds", "age", "known_sales", "expected_share",
+                    estimated.alias("estimated_sales"), "final_sales"))
+
+
+def _expected_shares(completeness: DataFrame, ages: int) -> DataFrame:
+    """Per month and age, the share known at this age of the months that were complete by then."""
+    complete = completeness.filter(F.col("age") == ages).select(
+        "ds", F.col("known_sales").alias("complete"))
+    learned = completeness.join(complete, "ds").select(
+        F.add_months("ds", ages - F.col("age")).alias("ds"), "age",
+        F.col("known_sales").alias("known"), "complete", F.lit(False).alias("asked"))
+    asked = completeness.select("ds", "age", F.lit(0.0).alias("known"), F.lit(0.0).alias("complete"),
+                                F.lit(True).alias("asked"))
+    so_far = Window.partitionBy("age").orderBy("ds").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("complete").over(so_far)
+    share = F.try_divide(F.sum("known").over(so_far), total)
+    return (learned.unionByName(asked).withColumn("expected_share", share).filter("asked")
+            .select("ds", "age", "expected_share"))
+
+
 def sales_change_drivers(current: DataFrame, key: str, months: int = 12) -> DataFrame:
     """Per key and month: the change against ``months`` earlier, by what its restaurants did.
 
