@@ -2,12 +2,15 @@
 
 Winnowing keeps the smallest k-gram hash of every sliding window of k-grams, so two texts that
 share a span of k + window − 1 words share a fingerprint. Fingerprints of documents and items
-are joined, and every hit is extended word by word along its alignment. Only document ids,
-positions and hashes are exchanged, never texts, unless the hits outgrow a broadcast.
+are joined, and in every document with a hit the item's spans are looked up at each word, so hits
+extend as far as they go. Only document ids and hashes are exchanged, never texts, unless the hits
+outgrow a broadcast.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,6 @@ K, WINDOW = 5, 6
 #: Consecutive words of an item whose recurrence counts as a leak.
 SPAN = K + WINDOW - 1
 
-_POSITION_BITS = 30
-
-
 def lower_words(text: Column) -> Column:
     """Words of ``text`` after lower-casing A-Z only; pure ASCII texts take the fast path."""
     text = F.coalesce(text, F.lit(""))
@@ -35,51 +35,47 @@ def lower_words(text: Column) -> Column:
 
 
 def fingerprints(tokens: Column, k: int, window: int) -> Column:
-    """Winnowed fingerprints of an array of words: each a k-gram hash and its position, packed.
-
-    The hash takes the upper 33 bits, so the minimum goes by hash and then by position. False
-    matches of so short a hash are harmless: every hit is compared word by word later.
-    """
+    """Winnowed fingerprints of an array of words: the distinct smallest k-gram hashes."""
     n = F.size(tokens)
 
-    def gram(i: Column) -> Column:
-        h = F.xxhash64(*[F.get(tokens, i + j) for j in range(k)])
-        return F.shiftleft(h.bitwiseAND((1 << 33) - 1), _POSITION_BITS).bitwiseOR(i.cast("long"))
-
     def smallest(grams: Column) -> Column:
         if window == 1:
-            return grams
+            return F.array_distinct(grams)
         return F.array_distinct(F.transform(
             F.sequence(F.lit(0), F.size(grams) - window),
             lambda i: F.least(*[F.get(grams, i + j) for j in range(window)])))
 
-    grams = F.transform(F.sequence(F.lit(0), n - k), gram)
+    grams = F.transform(F.sequence(F.lit(0), n - k),
+                        lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(k)]))
     return F.when(n >= k + window - 1, bind(grams, smallest)).otherwise(
         F.array().cast("array<long>"))
 
 
-def _split(packed: Column) -> tuple[Column, Column]:
-    return (F.shiftright(packed, _POSITION_BITS),
-            packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
+def spans(tokens: Column, length: int) -> Column:
+    """The hash of every run of ``length`` consecutive words, by its first word."""
+    return F.when(F.size(tokens) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(tokens) - length),
+        lambda i: F.xxhash64(F.slice(tokens, i + 1, length)))).otherwise(
+            F.array().cast("array<long>"))
 
 
-def leaks(tokens: Column, hits: Column) -> Column:
-    """Windows of items found in ``tokens``: structs of item ids, first word and length.
+def leaks(tokens: Column, hits: Column, length: int) -> Column:
+    """Where ``tokens`` hold a span of ``length`` words of the items in ``hits``, and whose.
 
-    ``hits`` holds candidate alignments: the item's words and ids, and the position in the
-    document where the item's first word would stand.
+    The spans are looked up by hash, so a text that repeats itself costs no more than others.
     """
-    def found(hit: Column) -> Column:
-        item = hit["item_words"]
-        length = F.least(F.lit(SPAN), F.size(item))
-        at = F.filter(
-            F.sequence(F.lit(0), F.size(item) - length),
-            lambda i: (hit["shift"] + i >= 0)
-            & (F.slice(tokens, hit["shift"] + i + 1, length) == F.slice(item, i + 1, length)))
-        return F.transform(at, lambda i: F.struct(
-            hit["ids"].alias("ids"), (hit["shift"] + i).alias("start"), length.alias("length")))
+    items = F.filter(hits, lambda item: item["length"] == length)
 
-    return F.flatten(F.transform(hits, found))
+    def found(ours: Column) -> Column:
+        shared = F.array_intersect(ours, F.flatten(F.transform(items, lambda x: x["spans"])))
+        starts = bind(shared, lambda known: F.filter(
+            F.transform(ours, lambda h, i: F.when(F.array_contains(known, h), i)),
+            lambda i: i.isNotNull()))
+        theirs = F.filter(items, lambda x: F.arrays_overlap(x["spans"], ours))
+        return F.struct(starts.alias("starts"), F.lit(length).alias("length"),
+                        F.flatten(F.transform(theirs, lambda x: x["ids"])).alias("ids"))
+
+    return F.when(F.size(items) > 0, bind(spans(tokens, length), found))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -97,37 +93,43 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .filter(F.size("item_words") > 0)
         .groupBy("item_words").agg(F.collect_set("id").alias("ids"))
         .withColumn("item", F.xxhash64("item_words")), "benchmark_items")
-    short = [r[0] for r in items.select(F.size("item_words")).filter(
-        F.size("item_words") < SPAN).distinct().collect()]  # at most SPAN - 1 lengths
+    length = F.least(F.lit(SPAN), F.size("item_words"))
+    lengths = sorted(r[0] for r in items.select(length).distinct().collect())  # at most SPAN
     tokens = docs.select("doc_id", lower_words(F.col("text")).alias("w"))
 
-    hits = None
-    for k, window, chosen in [(K, WINDOW, F.size("item_words") >= SPAN),
-                              *[(n, 1, F.size("item_words") == n) for n in sorted(short)]]:
-        hash_, position = _split(F.col("f"))
-        theirs = items.filter(chosen).select(
-            "item", F.explode(fingerprints(F.col("item_words"), k, window)).alias("f")).select(
-            "item", hash_.alias("h"), position.alias("item_at"))
+    hits, known = [], []
+    for n in lengths:
+        k, window = (K, WINDOW) if n == SPAN else (n, 1)
+        chosen = items.filter(length == n)
+        theirs = chosen.select("item", F.explode(
+            fingerprints(F.col("item_words"), k, window)).alias("h"))
         ours = tokens.select("doc_id", F.explode(bind(
-            F.col("w"), lambda w, k=k, window=window: fingerprints(w, k, window))).alias("f"))
-        same = (ours.select("doc_id", hash_.alias("h"), position.alias("at")).join(theirs, "h")
-                .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")))
-        hits = same if hits is None else hits.union(same)
-
-    by_doc = (hits.distinct().join(items, "item").groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_words", "ids", "shift")).alias("__item_hits")))
+            F.col("w"), lambda w, k=k, window=window: fingerprints(w, k, window))).alias("h"))
+        hits.append(ours.join(theirs, "h").select("doc_id", "item"))
+        known.append(chosen.select("item", F.struct(
+            "ids", F.lit(n).alias("length"),
+            F.array_distinct(spans(F.col("item_words"), n)).alias("spans")).alias("found")))
+    if not lengths:  # no item has a word, so nothing can leak
+        return docs.withColumns({
+            "n_words": F.size(lower_words(F.col("text"))).cast("long"),
+            "n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<string>"),
+            "contaminated": F.lit(False)})
+
+    by_doc = (reduce(DataFrame.union, hits).distinct().join(reduce(DataFrame.union, known), "item")
+              .groupBy("doc_id").agg(F.collect_list("found").alias("__item_hits")))
 
     def result(w: Column) -> Column:
-        return F.struct(F.size(w).cast("long").alias("n_words"),
-                        F.when(F.col("__item_hits").isNotNull(), leaks(w, F.col("__item_hits"))).otherwise(
-                            F.array()).alias("leaks"))
-
-    covered = F.array_distinct(F.flatten(F.transform(
-        F.col("_r.leaks"), lambda x: F.sequence(x["start"], x["start"] + x["length"] - 1))))
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.col("_r.leaks"), lambda x: x["ids"]))))
+        each = F.array(*[leaks(w, F.col("__item_hits"), n) for n in lengths])
+        return F.struct(F.size(w).cast("long").alias("n_words"), F.when(
+            F.col("__item_hits").isNotNull(), F.filter(each, lambda x: F.size(x["starts"]) > 0)
+        ).alias("leaks"))
+
+    found = F.coalesce("_r.leaks", F.array())
+    covered = F.array_distinct(F.flatten(F.transform(found, lambda x: F.flatten(F.transform(
+        x["starts"], lambda i: F.sequence(i, i + x["length"] - 1))))))
+    ids = F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda x: x["ids"]))))
     return (attach(docs, by_doc, "benchmark_hits")
             .withColumn("_r", bind(lower_words(F.col("text")), result))
             .withColumns({"n_words": F.col("_r.n_words"), "n_hit": F.size(covered).cast("long"),
-                          "items": ids, "contaminated": F.size("_r.leaks") > 0})
+                          "items": ids, "contaminated": F.size(found) > 0})
             .drop("_r", "__item_hits"))
