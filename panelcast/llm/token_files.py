@@ -159,7 +159,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def serialised(encoder: Encoder, texts: pa.Array) -> list[bytes]:
         end = np.uint32(end_id).tobytes()
-        return [x.astype("<u4").tobytes() + end for x in encoder.encode(texts)]
+        out = [x.astype("<u4").tobytes() + end for x in encoder.encode(texts)]
+        pa.default_memory_pool().release_unused()  # else each worker keeps its largest batch's
+        return out
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
