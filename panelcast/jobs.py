@@ -421,30 +421,35 @@ def future_regressor_means(spark, data_dir):
 
 # --- streaming ----------------------------------------------------------------------------
 
-def _streamed_panel(spark, data_dir, name):
-    """Run the feed stream over the data folder to its end; returns the panel it keeps."""
+def _stream_feed(spark, data_dir, name, totals=()):
+    """Run the feed stream over the data folder to its end; returns the folder of its tables."""
     from panelcast.streaming import deliveries
     out = run_dir(spark, name)
-    # A pattern in the path finds a single file as well as a folder of part files.
-    pattern = f"{data_dir.rstrip('/')}/restaurant_sales*.parquet"
-    for q in deliveries.run_feed_stream(spark, pattern, out):
+    # A pattern finds a single file as well as a folder of part files; this one fits one name.
+    pattern = f"{data_dir.rstrip('/')}/restaurant_sales.parque[t]"
+    for q in deliveries.run_feed_stream(spark, pattern, out, totals=totals):
         q.awaitTermination()
-    return deliveries.current_panel(spark, out)
+    return out
 
 
 def stream_latest_deliveries(spark, data_dir):
     """Consume the feed as a stream into the current panel table; return that table."""
-    return _streamed_panel(spark, data_dir, "stream_panel")
+    from panelcast.streaming import deliveries
+    return deliveries.current_panel(spark, _stream_feed(spark, data_dir, "stream_panel"))
 
 
 def stream_monthly_sales_by_shop(spark, data_dir):
-    """Monthly totals per dealer of the panel kept by the feed stream."""
-    return series.monthly_totals(_streamed_panel(spark, data_dir, "stream_totals"), SHOP)
+    """Consume the feed as a stream into a table of monthly totals per dealer; return it."""
+    from panelcast.streaming import deliveries
+    return deliveries.current_totals(
+        spark, _stream_feed(spark, data_dir, "stream_totals", [SHOP]), SHOP)
 
 
 def stream_monthly_sales_by_category(spark, data_dir):
-    """Monthly totals per category of the panel kept by the feed stream."""
-    return series.monthly_totals(_streamed_panel(spark, data_dir, "stream_totals"), CATEGORY)
+    """Consume the feed as a stream into a table of monthly totals per category; return it."""
+    from panelcast.streaming import deliveries
+    return deliveries.current_totals(
+        spark, _stream_feed(spark, data_dir, "stream_totals", [CATEGORY]), CATEGORY)
 
 
 # --- whole runs ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +59,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def _commit(rows: DataFrame, path: str, kept: list[str], by: Sequence[str]) -> None:
-    """Write ``rows`` by month, then the commit that joins them with the ``kept`` folders."""
+    """Write ``rows`` by month, then the commit that joins them with the ``kept`` folders.
+
+    Rebalancing gives each month few files, and a large month as many tasks as it needs.
+    """
     spark = rows.sparkSession
     batch = uuid.uuid4().hex
-    (rows.withColumns({f"_{c}": F.col(c) for c in by}).repartition(*by)
+    (rows.withColumns({f"_{c}": F.col(c) for c in by}).hint("rebalance", *[F.col(c) for c in by])
      .write.partitionBy(*[f"_{c}" for c in by]).parquet(f"{path}/data/{batch}"))
     months = (spark.read.schema(T.StructType([T.StructField(f"_{c}", T.IntegerType()) for c in by]))
               .parquet(f"{path}/data/{batch}").distinct().collect())
@@ -78,6 +81,36 @@ def replace_table(rows: DataFrame, path: str, by: Sequence[str] = MONTH) -> Data
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def _months(rows: DataFrame, by: Sequence[str]) -> set[str]:
+    """The folder names of the months in ``rows``."""
+    return {"/".join(f"_{c}={r[c]}" for c in by) for r in rows.select(*by).distinct().collect()}
+
+
+def merge_months(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
+                 derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+                 by: Sequence[str] = MONTH) -> None:
+    """Replace each month found in ``rows`` by ``merge`` of its old and new rows together.
+
+    ``derived`` maps the paths of further tables to the functions that compute them from the
+    rows of a month; the same months are replaced there. If ``merge`` gives the same result for
+    rows that it has already taken in, the whole call can be repeated after a failure.
+    """
+    spark, months = rows.sparkSession, _months(rows, by)
+    if not months:
+        return
+
+    def split(table: str) -> tuple[list[str], list[str]]:
+        folders = _folders(spark, table)
+        touched = [f for f in folders if f.split("/", 1)[1] in months]
+        return touched, [f for f in folders if f not in touched]
+
+    touched, kept = split(path)
+    _commit(merge(_read(spark, path, touched, rows.schema).unionByName(rows)), path, kept, by)
+    merged = _read(spark, path, split(path)[0], rows.schema)
+    for table, compute in (derived or {}).items():
+        _commit(compute(merged), table, split(table)[1], by)
+
+
 def update_table(rows: DataFrame, path: str, keys: Sequence[str], by: Sequence[str] = MONTH
                  ) -> DataFrame:
     """Insert ``rows`` or put them in the place of those with equal ``keys``; the whole table.
@@ -91,7 +124,7 @@ def update_table(rows: DataFrame, path: str, keys: Sequence[str], by: Sequence[s
     same = F.xxhash64(*rows.columns).alias("_same")
     new = rows.select(*keys, same).join(table.select(*keys, same), [*keys, "_same"], "left_anti")
     changed = new.select(*by).distinct()
-    months = {"/".join(f"_{c}={r[c]}" for c in by) for r in changed.collect()}
+    months = _months(changed, by)
     if not months:
         return table
     touched = [f for f in folders if f.split("/", 1)[1] in months]

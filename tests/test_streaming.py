@@ -32,22 +32,24 @@ def test_stream_with_restarts_equals_batch(spark, data_root):
     feed_dir = f"{src}/feed"
     import shutil
     # Deliver the first two files, stop, then the rest, then one file again (a replay).
+    keys = ("sakaya_dealer_cd", "CUISINE_CAT_1")
     for batch in (["part0", "part1"], ["part2", "part3"]):
         for name in batch:
             shutil.copytree(f"{src}/{name}", f"{feed_dir}/{name}")
-        for q in deliveries.run_feed_stream(spark, f"{feed_dir}/*", out, files_per_batch=1):
+        for q in deliveries.run_feed_stream(spark, f"{feed_dir}/*", out, files_per_batch=1,
+                                            totals=keys):
             q.awaitTermination()
     shutil.copytree(f"{src}/part0", f"{feed_dir}/part0_again")
-    for q in deliveries.run_feed_stream(spark, f"{feed_dir}/*", out):
+    for q in deliveries.run_feed_stream(spark, f"{feed_dir}/*", out, totals=keys):
         q.awaitTermination()
     spark.read.parquet(f"{feed_dir}/part0_again")  # the repeat was readable
     current = feed.current_rows(feed.bind_by_name(raw))
     ok, why = same_rows([tuple(r) for r in deliveries.current_panel(spark, out).collect()],
                         [tuple(r) for r in current.collect()])
     assert ok, why
-    for key in ("sakaya_dealer_cd", "CUISINE_CAT_1"):
+    for key in keys:
         expect = series.monthly_totals(current, key).select(key, "ds", "y", "n_rows")
-        got = series.monthly_totals(deliveries.current_panel(spark, out), key).select(key, "ds", "y", "n_rows")
+        got = deliveries.current_totals(spark, out, key)
         ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expect.collect()])
         assert ok, f"{key}: {why}"
     q = deliveries.quarantine(spark, out)
@@ -71,6 +73,28 @@ def test_part_files_and_large_ids(spark):
     assert ids == {(r["RN"], r["sakaya_dealer_cd"]) for r in rows.collect()} and len(ids) == 40
 
 
+def test_a_batch_rewrites_only_its_months(spark):
+    """Totals follow a restaurant that changes its dealer, and other months keep their files."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    key = "sakaya_dealer_cd"
+    batches = [[(1, 1, 7, 5.0, "2020-03-01"), (2, 1, 8, 6.0, "2020-03-01"), (1, 2, 7, 1.0, "2020-03-02")],
+               [(1, 1, 8, 9.0, "2020-04-01"), (2, 1, 8, 2.0, "2020-02-01"), (3, None, 8, 4.0, "2020-04-01")]]
+    for i, rows in enumerate(batches):
+        known = spark.createDataFrame(rows, "RN long, MONTH int, dealer long, amount double, at string")
+        value = {"RN": F.col("RN"), "YEAR": F.lit(2020), "MONTH": F.col("MONTH"), key: F.col("dealer"),
+                 "target_amount": F.col("amount"), "loaded_at": F.col("at")}
+        known.select(*[value.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in feed.PANEL_SCHEMA]).write.parquet(f"{src}/{i}")
+        for q in deliveries.run_feed_stream(spark, f"{src}/*", out, totals=[key]):
+            q.awaitTermination()
+        if i == 0:
+            february = [f for f in deliveries.current_panel(spark, out).inputFiles() if "MONTH=2" in f]
+    got = {(r[key], r.ds.month): (r.y, r.n_rows) for r in deliveries.current_totals(spark, out, key).collect()}
+    assert got == {(8, 1): (15.0, 2), (7, 2): (1.0, 1)}
+    assert february and set(february) < set(deliveries.current_panel(spark, out).inputFiles())
+
+
 def test_missing_source_fails(spark):
     with pytest.raises(AnalysisException):
         deliveries.run_feed_stream(spark, "/tmp/no-such-feed*.parquet", "/tmp/unused")
