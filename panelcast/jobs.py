@@ -79,6 +79,25 @@ def repeated_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.repeated_month_rows(raw_feed(spark, data_dir))
 
 
+def restaurant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each restaurant's attributes changed; written beside a narrow table of the figures."""
+    from panelcast.operators import history
+    rows, out = current(spark, data_dir), run_dir(spark, "restaurant_history")
+    write_table(history.monthly_figures(rows), f"{out}/figures")
+    return write_and_reload(history.attribute_history(rows), f"{out}/attributes")
+
+
+def unify_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a category or city with the one to use; the panel is written with it."""
+    from panelcast.operators import spellings
+    rows, columns = current(spark, data_dir), (CATEGORY, "CITY")
+    found = write_and_reload(spellings.key_spellings(rows, columns),
+                             f"{run_dir(spark, 'key_spellings')}/spellings")
+    replace_table(spellings.unify_spellings(rows, found, columns),
+                  table_dir(spark, "unified_panel", data_dir))
+    return found
+
+
 # --- exploration sample -------------------------------------------------------------------
 
 def dataset_overview(spark, data_dir):
