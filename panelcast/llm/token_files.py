@@ -76,9 +76,11 @@ class Encoder:
         joinable = pc.match_substring_regex(pieces, _JOINABLE)
         many, single = pieces.filter(joinable), pieces.filter(pc.invert(joinable))
         ends = np.cumsum(pc.binary_length(many).to_numpy())
-        texts = many.to_pylist()
-        joined = self._encode_all(["".join(texts[i:i + JOINED_PIECES])
-                                   for i in range(0, len(texts), JOINED_PIECES)])
+        # One after another, the pieces are joined already: cut them into long strings.
+        pieces_in_row = pa.ListArray.from_arrays([0, len(many)], many)
+        text = pc.binary_join(pieces_in_row, pa.scalar("", many.type))[0].as_buffer()
+        cuts = [0, *ends[JOINED_PIECES - 1:-1:JOINED_PIECES], *ends[-1:]]
+        joined = self._encode_all([str(text[a:b], "utf-8") for a, b in zip(cuts, cuts[1:])])
         alone = self._encode_all(single.to_pylist())
         if joined:
             ends = np.searchsorted(np.cumsum(self.bytes[np.concatenate(joined)]), ends) + 1
