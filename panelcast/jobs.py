@@ -587,6 +587,12 @@ def sales_alerts_by_shop(spark, data_dir):
     return sales_alerts(current(spark, data_dir), SHOP, run_dir(spark, "sales_alerts"))
 
 
+def shared_model_forecast_by_shop(spark, data_dir):
+    """Every dealer's next 12 months from one model that all dealers' months train."""
+    from panelcast.plans.shared_forecast import shared_forecast
+    return shared_forecast(current(spark, data_dir), SHOP, run_dir(spark, "shared_model"))
+
+
 def forecast_error_by_lead_time(spark, data_dir):
     """Per category, the trend model's error and the hits of its bounds 1 to 12 months ahead."""
     from panelcast.plans.expectations import error_by_lead_time
