@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import attach, written
+from panelcast.llm.common import written
 from panelcast.llm.hashing import Stretches, as_long, byte_values, chunks, mix, word_hashes
 
 _NO_ID = -2**63
@@ -149,7 +149,8 @@ def _meet(earlier: bool) -> Callable:
 
 
 def _extend(unit: Unit, length: int) -> Callable:
-    """Emit the hash of every window around the open anchors of each text."""
+    """Emit the windows around the open anchors of each text: their bytes, which take less room
+    than a hash for every byte, or the hash of each window of words."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, anchors = batch["doc_id"], batch["anchors"]
@@ -162,30 +163,46 @@ def _extend(unit: Unit, length: int) -> Callable:
                 count = flat.field("windows").to_numpy().astype(np.int64)
                 fits = start + count - 1 + length <= first[text + 1]
                 text, start, count = text[fits], start[fits], count[fits]
-                ends = np.r_[0, np.cumsum(count)]
-                at = np.repeat(start - ends[:-1], count) + np.arange(ends[-1])
-                hashes = Stretches(values).hash(at, at + length)
+                size = count - 1 + length if unit.bytes else count
+                ends = np.r_[0, np.cumsum(size)]
+                at = np.repeat(start - ends[:-1], size) + np.arange(ends[-1])
+                content = data[at] if unit.bytes else Stretches(values).hash(at, at + length)
                 packed = pa.Array.from_buffers(pa.binary(), len(count), [
-                    None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(hashes)])
+                    None, pa.py_buffer((content.itemsize * ends).astype(np.int32)),
+                    pa.py_buffer(content)])
                 yield pa.RecordBatch.from_arrays(
                     [flat.field("key").filter(pa.array(fits)), ids.take(pa.array(row + text)),
                      pa.array((start - first[text]).astype(np.int32)), packed],
-                    names=["key", "doc_id", "start", "hashes"])
+                    names=["key", "doc_id", "start", "content"])
 
     return extend
 
 
-def _compare(earlier: bool) -> Callable:
+def _window_hashes(unit: Unit, length: int, content: list[bytes]
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every window in what ``_extend`` emits, and the number of windows of each row."""
+    size = np.array([len(x) for x in content])
+    if not unit.bytes:
+        return np.frombuffer(b"".join(content), np.uint64), size // 8
+    count, hashes = size - length + 1, []
+    for i in range(0, len(content), 10_000):
+        some = count[i:i + 10_000]
+        at = np.repeat(np.arange(len(some)) * (length - 1), some) + np.arange(some.sum())
+        values = byte_values(np.frombuffer(b"".join(content[i:i + 10_000]), np.uint8))
+        hashes.append(Stretches(values).hash(at, at + length))
+    return np.concatenate(hashes), count
+
+
+def _compare(unit: Unit, length: int, earlier: bool) -> Callable:
     """Find the repeated windows of a partition."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (rows := _all(batches)):
             return
-        hashes = [np.frombuffer(x, np.uint64) for x in rows["hashes"].to_pylist()]
-        count = np.array([len(x) for x in hashes])
+        hashes, count = _window_hashes(unit, length, rows["content"].to_pylist())
         ids = np.repeat(rows["doc_id"].to_numpy(), count)
         ends = np.cumsum(count)
         at = np.repeat(rows["start"].to_numpy() - ends + count, count) + np.arange(ends[-1])
-        hit = np.flatnonzero(_repeats(np.concatenate(hashes), ids, earlier)[0])
+        hit = np.flatnonzero(_repeats(hashes, ids, earlier)[0])
         if not len(hit):
             return
         new = np.flatnonzero(np.r_[True, (np.diff(at[hit]) != 1) | (np.diff(ids[hit]) != 0)])
@@ -218,6 +235,10 @@ def _merge(length: int) -> Callable:
     return merge
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
+
+
 def repeated_spans(docs: DataFrame, unit: Unit, length: int, earlier: bool) -> DataFrame:
     """Maximal spans covered by repeated passages: ``doc_id``, ``starts``, ``ends`` (exclusive).
 
@@ -226,7 +247,11 @@ def repeated_spans(docs: DataFrame, unit: Unit, length: int, earlier: bool) -> D
     Positions count units from 0. Documents without such spans have no row. A NULL text is
     empty, and a NULL id comes before all others. Rows that repeat an id are one document.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
+    return _spans(_texts(docs), unit, length, earlier).withColumn(
+        "doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
+def _spans(texts: DataFrame, unit: Unit, length: int, earlier: bool) -> DataFrame:
     anchors = texts.mapInArrow(_seed(unit, length, earlier), (
         "key long, context long, doc_id long, place long"))
     met = written(anchors.repartition("key").mapInArrow(_meet(earlier), (
@@ -235,16 +260,15 @@ def repeated_spans(docs: DataFrame, unit: Unit, length: int, earlier: bool) -> D
 
     undecided = met.filter("open").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "start", "windows")).alias("anchors"))
-    windows = (texts.join(undecided, "doc_id")
+    windows = (texts.join(undecided.hint("merge"), "doc_id")
                .mapInArrow(_extend(unit, length),
-                           "key long, doc_id long, start int, hashes binary"))
+                           "key long, doc_id long, start int, content binary"))
     ends = windows.repartition("key").mapInArrow(
-        _compare(earlier), "doc_id long, start int, windows int")
+        _compare(unit, length, earlier), "doc_id long, start int, windows int")
     found = met.filter("repeated").select("doc_id", "start", F.col("windows").cast("int")).union(
         ends).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
     return found.mapInArrow(
-        _merge(length), "doc_id long, starts array<int>, ends array<int>").withColumn(
-        "doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+        _merge(length), "doc_id long, starts array<int>, ends array<int>")
 
 
 def _cut(unit: Unit) -> Callable:
@@ -273,7 +297,9 @@ def _cut(unit: Unit) -> Callable:
 def remove_repeated_passages(docs: DataFrame, unit: Unit, length: int, earlier: bool) -> DataFrame:
     """Every document without its repeated spans: ``doc_id``, ``n_units``, ``n_removed``,
     ``n_spans``, ``kept`` (bytes; words joined by one space) and ``kept_sha256``."""
-    spans = repeated_spans(docs, unit, length, earlier)
-    return attach(docs.select("doc_id", "text"), spans, "repeated_spans").mapInArrow(
+    # Both joins deal the same texts by id, within one query: Spark moves them a single time.
+    texts = _texts(docs)
+    cut = texts.join(_spans(texts, unit, length, earlier).hint("merge"), "doc_id", "left")
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))).mapInArrow(
         _cut(unit), "doc_id long, n_units long, n_removed long, n_spans long, kept binary, "
                     "kept_sha256 string")

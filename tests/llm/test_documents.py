@@ -144,6 +144,15 @@ def test_contamination(spark, docs, none):
     assert find_contamination(none, items).count() == 0
 
 
+def test_repeated_passages_move_texts_once(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents")
+    result = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/documents"), BYTES, 50, True)
+    assert len(result.collect()) == len(TEXTS)
+    # Cutting takes the texts that were dealt by id to compare the ends of repeats.
+    plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_contamination_of_texts_that_repeat_themselves(spark):
     """Every word of a long text can match a long item in thousands of places."""
     text = " ".join(["a b", "a b a"][i % 7 == 0] for i in range(10_000))
