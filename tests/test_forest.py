@@ -39,6 +39,17 @@ def test_smaller_forest_is_prefix_and_limits_only_truncate():
                           fk.tree_predictions(big, X, max_depth=3, min_samples_split=10))
 
 
+def test_one_traversal_scores_every_truncation():
+    X, y = _data()
+    f = fk.grow_forest(X, y, 40, 1)
+    reached = fk.leaves(f, X)
+    for depth in (0, 3, 10, None):
+        for split in (2, 5, 10):
+            assert np.array_equal(
+                fk.truncated_values(f, depth, split)[reached],
+                fk.tree_predictions(f, X, max_depth=depth, min_samples_split=split))
+
+
 def test_constant_target_reproduced_exactly():
     X, _ = _data()
     y = np.full(len(X), 0.1)
