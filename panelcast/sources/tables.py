@@ -58,14 +58,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return _read(spark, path, _folders(spark, path), schema)
 
 
-def _commit(rows: DataFrame, path: str, kept: list[str], by: Sequence[str]) -> None:
+def _commit(rows: DataFrame, path: str, kept: list[str], by: Sequence[str],
+            gathered: bool = False) -> None:
     """Write ``rows`` by month, then the commit that joins them with the ``kept`` folders.
 
-    Rebalancing gives each month few files, and a large month as many tasks as it needs.
+    Rebalancing gives each month few files, and a large month as many tasks as it needs. Rows
+    that are ``gathered`` by month already are written where they are.
     """
     spark = rows.sparkSession
     batch = uuid.uuid4().hex
-    (rows.withColumns({f"_{c}": F.col(c) for c in by}).hint("rebalance", *[F.col(c) for c in by])
+    moved = rows if gathered else rows.hint("rebalance", *[F.col(c) for c in by])
+    (moved.withColumns({f"_{c}": F.col(c) for c in by})
      .write.partitionBy(*[f"_{c}" for c in by]).parquet(f"{path}/data/{batch}"))
     months = (spark.read.schema(T.StructType([T.StructField(f"_{c}", T.IntegerType()) for c in by]))
               .parquet(f"{path}/data/{batch}").distinct().collect())
@@ -75,9 +78,13 @@ def _commit(rows: DataFrame, path: str, kept: list[str], by: Sequence[str]) -> N
         f"{path}/commits/version={number}")
 
 
-def replace_table(rows: DataFrame, path: str, by: Sequence[str] = MONTH) -> DataFrame:
-    """Make ``rows`` the table's content and return it as read back."""
-    _commit(rows, path, [], by)
+def replace_table(rows: DataFrame, path: str, by: Sequence[str] = MONTH,
+                  gathered: bool = False) -> DataFrame:
+    """Make ``rows`` the table's content and return it as read back.
+
+    With ``gathered``, few tasks hold each month's rows, and they are not moved again.
+    """
+    _commit(rows, path, [], by, gathered)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -88,12 +95,13 @@ def _months(rows: DataFrame, by: Sequence[str]) -> set[str]:
 
 def merge_months(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
                  derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-                 by: Sequence[str] = MONTH) -> None:
+                 by: Sequence[str] = MONTH, gathered: bool = False) -> None:
     """Replace each month found in ``rows`` by ``merge`` of its old and new rows together.
 
     ``derived`` maps the paths of further tables to the functions that compute them from the
     rows of a month; the same months are replaced there. If ``merge`` gives the same result for
-    rows that it has already taken in, the whole call can be repeated after a failure.
+    rows that it has already taken in, the whole call can be repeated after a failure. With
+    ``gathered``, ``merge`` leaves each month's rows in few tasks, and they are not moved again.
     """
     spark, months = rows.sparkSession, _months(rows, by)
     if not months:
@@ -105,7 +113,8 @@ def merge_months(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFr
         return touched, [f for f in folders if f not in touched]
 
     touched, kept = split(path)
-    _commit(merge(_read(spark, path, touched, rows.schema).unionByName(rows)), path, kept, by)
+    _commit(merge(_read(spark, path, touched, rows.schema).unionByName(rows)), path, kept, by,
+            gathered)
     merged = _read(spark, path, split(path)[0], rows.schema)
     for table, compute in (derived or {}).items():
         _commit(compute(merged), table, split(table)[1], by)

@@ -37,3 +37,21 @@ def test_model_fits_are_grouped_pandas_tasks(spark, data_root):
     features = ff.forest_features(jobs.current(spark, f"{data_root}/sf0.001"), "CUISINE_CAT_1")
     plan = _plan(forest.cross_validate(features, ["CUISINE_CAT_1"]))
     assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_wide_rows_move_once_to_where_they_are_grouped(spark, data_root):
+    from pyspark.sql import functions as F
+    from panelcast.operators import history
+    from panelcast.sources import feed
+    raw = jobs.raw_feed(spark, f"{data_root}/sf0.001")
+    by_month, by_restaurant = (feed.current_rows(raw, near) for near in (["YEAR", "MONTH"], ["RN"]))
+    for rows in (by_month, history.attribute_history(by_restaurant)):
+        assert _plan(rows).split("Initial Plan")[0].count("Exchange ") == 1
+    usual = feed.current_rows(raw)
+    for rows in (by_month, by_restaurant):
+        assert rows.columns == usual.columns and rows.count() == usual.count()
+        assert rows.exceptAll(usual).isEmpty()
+    # A month lies in few tasks, so that it is written as few files.
+    tasks = (by_month.select("YEAR", "MONTH", F.spark_partition_id().alias("task")).distinct()
+             .groupBy("YEAR", "MONTH").count().agg(F.max("count")).first()[0])
+    assert tasks <= feed.MONTH_SLICES
