@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from panelcast.operators.series import monthly_totals
 from panelcast.sources.feed import (PANEL_COLUMNS, PANEL_SCHEMA, current_rows, quarantine_rows,
                                     valid_month)
-from panelcast.sources.tables import merge_months, read_table
+from panelcast.sources.tables import MONTH, merge_months, read_table
 
 
 def current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def run_feed_stream(spark: SparkSession, source: str, out_dir: str,
 
     def merge(batch: DataFrame, _: int) -> None:
         rows = batch.select(*PANEL_COLUMNS).filter(valid_month())
-        merge_months(rows, f"{out_dir}/panel", current_rows, tables)
+        merge_months(rows, f"{out_dir}/panel", partial(current_rows, near=MONTH), tables,
+                     gathered=True)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
