@@ -55,3 +55,15 @@ def test_wide_rows_move_once_to_where_they_are_grouped(spark, data_root):
     tasks = (by_month.select("YEAR", "MONTH", F.spark_partition_id().alias("task")).distinct()
              .groupBy("YEAR", "MONTH").count().agg(F.max("count")).first()[0])
     assert tasks <= feed.MONTH_SLICES
+
+
+def test_regressor_names_are_not_repeated_on_every_statistics_row(spark):
+    from panelcast.operators import decomposable as dm
+    rows = spark.createDataFrame([], "dealer long, DATE date, CITY string, CUISINE_CAT_1 string, "
+                                     "a double, target_amount double")
+    usable = spark.createDataFrame([], "dealer long, regressor string, n_distinct long")
+    models = dm.fit_regressor_models(dm.row_stats(rows, ["dealer"], regressors=["a"]), usable,
+                                     ["dealer"], regressors=["a"], binary=[])
+    plan = _plan(models).split("Initial Plan")[0]
+    assert "FlatMapCoGroupsInPandas" in plan and "Join" not in plan
+    assert models.count() == 0
