@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -147,3 +148,18 @@ def test_stored_models_predict_like_the_fit(spark):
     merged = fitted.merge(rescored, on=["k", "ds"], suffixes=("_fit", "_table"))
     assert len(merged) == len(fitted)
     assert np.allclose(merged.predicted_fit, merged.predicted_table, rtol=1e-9)
+
+
+def test_growing_a_forest_keeps_few_values_per_row():
+    """Rows stay sorted from level to level, so a level needs few arrays beside the order."""
+    rng = np.random.default_rng(8)
+    X, y = rng.normal(size=(80, 11)), rng.integers(0, 10**8, 80).astype(float)
+    fk.grow_forest(X, y, 100, 1)       # draws the bootstraps that later calls share
+    tracemalloc.start()
+    try:
+        fk.grow_forest(X, y, 100, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    distinct = sum(len(np.unique(rows)) for rows in fk.bootstrap_indices(80, 100))
+    assert peak < 13 * distinct * X.shape[1] * X.itemsize
