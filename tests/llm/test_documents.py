@@ -6,6 +6,7 @@ columns whose names clash with results.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import personal_data, token_files
+from panelcast.llm import personal_data, quality, token_files
 from panelcast.llm.components import components
 from panelcast.llm.decontaminate import find_contamination
 from panelcast.llm.languages import identify_languages
@@ -219,6 +220,24 @@ def test_a_few_insults_in_a_clean_text_are_caught(spark):
     assert sum(r.kept for r in unseen) >= 65
 
 
+def test_the_threshold_is_set_from_every_labelled_document(spark, monkeypatch):
+    """Made-up texts of random words, more than a few thousand of them labelled."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", """array_join(transform(sequence(1, 60),
+        i -> substr(sha2(concat(id, ' ', i), 256), 1, 3)), ' ') AS text""")
+    known = quality.with_labels(docs, docs.limit(0), docs)
+    seen = []
+    monkeypatch.setattr(quality, "best_threshold", lambda steps: seen.extend(steps) or 0.0)
+    quality.learn_threshold(known, [math.sin(i) for i in range(512)])
+    assert sum(poor for _, _, _, poor in seen) == 3000
+
+
+def test_steps_of_scores_are_parted_with_the_fewest_errors():
+    steps = [(0.5, 0.6, 9, 1), (-1.0, -0.8, 0, 7), (-0.4, -0.2, 1, 6), (0.1, 0.1, 2, 1)]
+    assert quality.best_threshold(steps) == pytest.approx(-0.05)
+    assert quality.best_threshold([(0.5, 0.6, 9, 0), (0.1, 0.2, 1, 0)]) == 0.1
+    assert quality.best_threshold([(0.5, 0.6, 0, 3)]) == -math.inf
+
+
 def test_mix_meets_targets(docs, none):
     size = F.length(F.coalesce("text", F.lit("")))
     mixed = mix_sources(docs, size)
