@@ -40,6 +40,17 @@ def test_smaller_forest_is_prefix_and_limits_only_truncate():
                           fk.tree_predictions(big, X, max_depth=3, min_samples_split=10))
 
 
+def test_forests_of_other_leaf_sizes_share_the_sorted_rows():
+    rng = np.random.default_rng(3)
+    X, y = np.round(rng.normal(size=(40, 3)), 1), rng.normal(size=40)
+    presorted = fk.sort_bootstraps(X, 20)
+    for leaf in (1, 2, 4):
+        alone, shared = fk.grow_forest(X, y, 20, leaf), fk.grow_forest(X, y, 20, leaf,
+                                                                       presorted=presorted)
+        assert np.array_equal(alone.feature, shared.feature)
+        assert np.array_equal(alone.value, shared.value)
+
+
 def test_one_traversal_scores_every_truncation():
     X, y = _data()
     f = fk.grow_forest(X, y, 40, 1)
